@@ -50,7 +50,7 @@ def coalesce_keys(todos: DataFrame, users: DataFrame) -> DataFrame:
                     F.coalesce("created_at", "_reg").alias("activity_ts")))
 
 
-def _dated_todos(todos: DataFrame, users: DataFrame) -> DataFrame:
+def dated_todos(todos: DataFrame, users: DataFrame) -> DataFrame:
     """Todo rows keyed by creator and day, where the day falls back to registration.
 
     Rows with a creation time (all of them on valid data) need no join; only rows
@@ -65,17 +65,12 @@ def _dated_todos(todos: DataFrame, users: DataFrame) -> DataFrame:
     return dated.unionByName(undated)
 
 
-def daily_rollup(todos: DataFrame, users: DataFrame, mode: str = REFERENCE) -> DataFrame:
-    """One row per (user_id, date) with at least one todo.
-
-    user_id is the matched account's id, which equals the creator id, so the
-    groups are formed on the creator id before the account lookup.
-    """
+def rollup_dated(dated: DataFrame, users: DataFrame, mode: str = REFERENCE) -> DataFrame:
+    """The daily rollup of rows already keyed by (creator_id, date)."""
     _check_mode(mode)
     finished = (F.count(F.when(F.col("is_finished"), 1).otherwise(0)) if mode == REFERENCE
                 else F.count_if(F.col("is_finished")))
-    daily = (_dated_todos(todos, users)
-             .groupBy("creator_id", "date")
+    daily = (dated.groupBy("creator_id", "date")
              .agg(F.count(F.lit(1)).cast("int").alias("todo_count"),
                   F.count_distinct("list_id").cast("int").alias("list_count"),
                   finished.cast("int").alias("finished_count")))
@@ -86,6 +81,15 @@ def daily_rollup(todos: DataFrame, users: DataFrame, mode: str = REFERENCE) -> D
                     "list_count", "finished_count"))
 
 
+def daily_rollup(todos: DataFrame, users: DataFrame, mode: str = REFERENCE) -> DataFrame:
+    """One row per (user_id, date) with at least one todo.
+
+    user_id is the matched account's id, which equals the creator id, so the
+    groups are formed on the creator id before the account lookup.
+    """
+    return rollup_dated(dated_todos(todos, users), users, mode)
+
+
 def dimension_from_rollup(rollup: DataFrame) -> DataFrame:
     """The warehouse user dimension as a rollup of the stored daily rollup."""
     return (rollup.groupBy("user_id", "registration_dt")

@@ -12,15 +12,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from listwise import schemas
+from listwise.functions import dates
 from listwise.operators import activity, checks, rollup
-from listwise.plans import analytics, kpis
+from listwise.operators import generate as gen
+from listwise.plans import analytics, jobs, kpis
+from listwise.session import scratch_dir
+from listwise.sources import sinks
 from listwise.sources.tables import load_sources, read_table
 
 # Extract date of the application snapshot: its "today" is 2026-12-01 00:00.
 SNAPSHOT_DATE = dt.date(2026, 12, 1)
 # First reporting date of the KPI history.
 HISTORY_START = dt.date(2024, 1, 1)
+# Seed of the generators when none is given.
+DEFAULT_SEED = 42
 
 
 def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -275,3 +283,158 @@ def check_export_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_todos(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.dedupe_rows(read_table(spark, source_dir, "app_todo"))
+
+
+# Scalar time functions
+
+def relative_dates(spark: SparkSession, source_dir: str,
+                   as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Today, now (midnight starting today) and 36 months ago, as one row."""
+    users = read_table(spark, source_dir, "app_user")
+    return users.agg(F.count(F.lit(1)).alias("_n")).select(
+        F.lit(dates.as_date(as_of)).alias("today"), dates.day_start(as_of).alias("now"),
+        dates.months_before(as_of, 36).alias("three_years_ago"))
+
+
+def add_days_clamped(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPSHOT_DATE,
+                     days: int = 30) -> DataFrame:
+    users = read_table(spark, source_dir, "app_user")
+    return users.select(F.col("id").alias("user_id"),
+                        dates.add_days_clamped("registration_dt", days, as_of)
+                        .alias("login_estimate"))
+
+
+def epoch_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
+    export = read_table(spark, source_dir, "user_export")
+    return export.select("id", dates.epoch_seconds_to_ntz("registration_dt").alias("registration_ts"),
+                         dates.epoch_seconds_to_ntz("last_login_dt").alias("last_login_ts"))
+
+
+# Generators; output columns take the types of the application table they stand in for.
+
+def id_range(spark: SparkSession, source_dir: str, n: int = 1_000_000,
+             first_id: int = 1) -> DataFrame:
+    id_type = read_table(spark, source_dir, "app_todo").schema["id"].dataType
+    return gen.id_range(spark, n, first_id).select(F.col("id").cast(id_type))
+
+
+def gen_users(spark: SparkSession, source_dir: str, n: int = 200_000, first_id: int = 1,
+              as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
+    schema = read_table(spark, source_dir, "app_user").schema
+    return sinks.conform(gen.users(spark, n, as_of, seed, first_id), schema)
+
+
+def gen_lists(spark: SparkSession, source_dir: str, n: int = 500_000, first_id: int = 1,
+              seed: int = DEFAULT_SEED) -> DataFrame:
+    users = read_table(spark, source_dir, "app_user")
+    return sinks.conform(gen.lists(users, n, seed, first_id), schemas.APP_LIST)
+
+
+def gen_todos(spark: SparkSession, source_dir: str, n: int = 2_000_000, first_id: int = 1,
+              seed: int = DEFAULT_SEED) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return sinks.conform(gen.todos(src.users, src.lists, n, seed, first_id), schemas.APP_TODO)
+
+
+def gen_flat_users(spark: SparkSession, source_dir: str, n: int = 100_000,
+                   as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
+    schema = read_table(spark, source_dir, "user_export").schema
+    return sinks.conform(gen.flat_users(spark, n, as_of, seed), schema)
+
+
+def gen_flat_lists(spark: SparkSession, source_dir: str, n: int = 100_000, n_users: int = 50_000,
+                   as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
+    schema = read_table(spark, source_dir, "list_export").schema
+    return sinks.conform(gen.flat_lists(spark, n, n_users, as_of, seed), schema)
+
+
+def gen_category(spark: SparkSession, source_dir: str, n: int = 700_000,
+                 seed: int = DEFAULT_SEED) -> DataFrame:
+    title_type = read_table(spark, source_dir, "app_list").schema["title"].dataType
+    return gen.category(spark, n, seed, gen.LIST_TITLES).select(
+        "id", F.col("value").cast(title_type))
+
+
+def gen_boolean(spark: SparkSession, source_dir: str, n: int = 1_000_000, pct: float = 25,
+                seed: int = DEFAULT_SEED) -> DataFrame:
+    flag_type = read_table(spark, source_dir, "app_todo").schema["is_finished"].dataType
+    return gen.boolean(spark, n, pct, seed).select("id", F.col("value").cast(flag_type))
+
+
+def gen_foreign_key(spark: SparkSession, source_dir: str, n: int = 1_000_000, lo: int = 1,
+                    hi: int = 1_000, seed: int = DEFAULT_SEED) -> DataFrame:
+    key_type = read_table(spark, source_dir, "app_todo").schema["creator_id"].dataType
+    return gen.foreign_key(spark, n, lo, hi, seed).select("id", F.col("value").cast(key_type))
+
+
+def gen_timestamp_between(spark: SparkSession, source_dir: str,
+                          seed: int = DEFAULT_SEED) -> DataFrame:
+    return gen.timestamps_between(read_table(spark, source_dir, "app_user"), seed)
+
+
+def gen_identity_columns(spark: SparkSession, source_dir: str, n: int = 1_000_000,
+                         seed: int = DEFAULT_SEED) -> DataFrame:
+    schema = read_table(spark, source_dir, "app_user").schema
+    out = gen.identity_columns(spark, n, seed)
+    return out.select("id", F.col("user_name").cast(schema["user_name"].dataType),
+                      "full_name", F.col("email").cast(schema["email"].dataType),
+                      F.col("password_hash").cast(schema["password_hash"].dataType))
+
+
+# Jobs that write tables; each run stages its tables under the session's checkpoint folder.
+
+def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    users = read_table(spark, source_dir, "app_user")
+    return jobs.create_warehouse(spark, scratch_dir(spark, "dwh"), "dwh", users)
+
+
+def create_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.create_source_tables(spark, scratch_dir(spark, "app"), _tables(spark, source_dir))
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    tables = jobs.refresh_warehouse(spark, src.users, src.todos, scratch_dir(spark, "dwh"),
+                                    rollup.REFERENCE)
+    return spark.table(tables.dimension)
+
+
+def refresh_warehouse_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    tables = jobs.refresh_warehouse(spark, src.users, src.todos, scratch_dir(spark, "dwh"),
+                                    rollup.CORRECTED)
+    return spark.table(tables.dimension)
+
+
+def kpi_dashboard(spark: SparkSession, source_dir: str,
+                  as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    table = jobs.upsert_kpi_report(spark, src.users, src.lists, src.todos, as_of,
+                                   scratch_dir(spark, "dwh"))
+    return spark.table(table).where(F.col("as_of") == F.lit(dates.as_date(as_of)))
+
+
+def quarantine_invalid_todos(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    root = scratch_dir(spark, "quarantine")
+    jobs.quarantine_todos(src.todos, src.users, src.lists, f"{root}/clean", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    export = read_table(spark, source_dir, "user_export")
+    path = f"{scratch_dir(spark, 'csv')}/user_export"
+    sinks.write_csv(export, path)
+    return sinks.read_csv(spark, path, schemas.USER_EXPORT)
+
+
+def generate_and_load(spark: SparkSession, source_dir: str,
+                      as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generates as many users, lists and todos as the given tables hold, then loads them."""
+    src = load_sources(spark, source_dir)
+    sizes = kpis.merge_single_rows([
+        src.users.agg(F.count(F.lit(1)).alias("u")), src.lists.agg(F.count(F.lit(1)).alias("l")),
+        src.todos.agg(F.count(F.lit(1)).alias("t"))]).first()
+    return jobs.generate_and_load(spark, scratch_dir(spark, "generated"), sizes["u"], sizes["l"],
+                                  sizes["t"], as_of, seed,
+                                  namespace=f"generated_{seed}")
