@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from listwise.functions.dates import as_date, date_of, day_start, hours_between, week_start
 from listwise.operators.activity import active_days, created_between
+from listwise.operators.graph import connected_components
 
 
 def active_days_distribution(todos: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
@@ -103,3 +104,24 @@ def retention_cohorts(users: DataFrame, todos: DataFrame, as_of: dt.date) -> Dat
             .select("cohort_week", F.col("week_offset").cast("int").alias("week_offset"),
                     "cohort_size", F.coalesce("active_users", F.lit(0)).cast("bigint")
                     .alias("active_users")))
+
+
+def shared_list_groups(lists: DataFrame, todos: DataFrame) -> DataFrame:
+    """Groups of users linked by writing todos into each other's lists.
+
+    Todos are first reduced to distinct (writer, list) pairs and then to
+    distinct (writer, owner) links, so a prolific writer contributes one link
+    per owner rather than one per todo.
+    """
+    writes = (todos.where(F.col("creator_id").isNotNull() & F.col("list_id").isNotNull())
+              .select("creator_id", "list_id").distinct())
+    owners = lists.where(F.col("creator_id").isNotNull()).select(
+        F.col("id").alias("_lid"), F.col("creator_id").alias("_owner"))
+    links = (writes.join(owners, writes["list_id"] == owners["_lid"])
+             .where(F.col("creator_id") != F.col("_owner"))
+             .select(F.col("creator_id").alias("a"), F.col("_owner").alias("b")))
+    members = connected_components(links)
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (members.join(sizes, "component")
+            .select(F.col("node").alias("user_id"), F.col("component").alias("group_id"),
+                    "group_size"))

@@ -128,8 +128,8 @@ def merge_batch_into_rollup(spark: SparkSession, table: str, batch: DataFrame,
     kept = (stored.join(touched_dates, "date", "left_semi")
             .join(touched.withColumnRenamed("creator_id", "user_id"), ["user_id", "date"],
                   "left_anti"))
-    new_rows = sinks.conform(kept.unionByName(recomputed.select(*kept.columns)),
-                             stored.schema).checkpoint(eager=True)
+    new_rows = (sinks.conform(kept.unionByName(recomputed.select(*kept.columns)), stored.schema)
+                .repartition("date").checkpoint(eager=True))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

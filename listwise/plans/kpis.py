@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listwise.functions.dates import as_date, date_of, day_start
-from listwise.operators.activity import (active_days, created_between, returning_days,
-                                         with_previous_day)
+from listwise.operators.activity import (active_days, calendar, created_between,
+                                         returning_days, with_previous_day)
 
 
 def _days_before(as_of: dt.date, days: int) -> dt.date:
@@ -139,13 +139,6 @@ def new_user_cohort(users: DataFrame, todos: DataFrame, as_of: dt.date,
     return merge_single_rows([size, engaged]).select("cohort_users", "engaged_users")
 
 
-def calendar(spark: SparkSession, first_day: dt.date, n_days: int, name: str = "day") -> DataFrame:
-    """One row per day from ``first_day`` for ``n_days`` days."""
-    if n_days < 1:
-        raise ValueError("a calendar needs at least one day")
-    return spark.range(n_days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias(name))
-
-
 def active_users_series(todos: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """Active users for each day in [T-days, T-1], zero on quiet days."""
     t = as_date(as_of)

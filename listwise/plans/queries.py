@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from listwise import schemas
 from listwise.functions import dates
-from listwise.operators import activity, checks, rollup
+from listwise.operators import activity, checks, rollup, sketches
 from listwise.operators import generate as gen
-from listwise.plans import analytics, jobs, kpis
+from listwise.plans import analytics, churn, jobs, kpis
 from listwise.session import scratch_dir
 from listwise.sources import sinks
 from listwise.sources.tables import load_sources, read_table
@@ -438,3 +438,32 @@ def generate_and_load(spark: SparkSession, source_dir: str,
     return jobs.generate_and_load(spark, scratch_dir(spark, "generated"), sizes["u"], sizes["l"],
                                   sizes["t"], as_of, seed,
                                   namespace=f"generated_{seed}")
+
+
+# Estimates in bounded memory, graph groups and churn risk
+
+def approx_mau(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPSHOT_DATE,
+               days: int = 30) -> DataFrame:
+    return sketches.approx_mau(read_table(spark, source_dir, "app_todo"), as_of, days)
+
+
+def approx_active_users_series(spark: SparkSession, source_dir: str,
+                               as_of: dt.date = SNAPSHOT_DATE, days: int = 30) -> DataFrame:
+    return sketches.approx_active_users_series(read_table(spark, source_dir, "app_todo"),
+                                               as_of, days)
+
+
+def approx_finish_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    durations = analytics.finished_durations(read_table(spark, source_dir, "app_todo"))
+    return sketches.approx_quantiles(durations, "hours")
+
+
+def shared_list_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return analytics.shared_list_groups(src.lists, src.todos)
+
+
+def churn_risk_model(spark: SparkSession, source_dir: str,
+                     as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return churn.churn_scores(src.todos, src.users, src.lists, as_of)
