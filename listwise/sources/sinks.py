@@ -71,18 +71,23 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, table_root: st
     return path
 
 
+# Marker written for NULL, so that NULL and the empty string stay distinct in CSV.
+CSV_NULL = "\\N"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row; quotes are doubled, so commas, quotes, backslashes and
-    line breaks inside values survive a round trip."""
+    """CSV with a header row. Quotes are doubled, so commas, quotes, backslashes and line
+    breaks inside values survive; NULL is written as \\N and the empty string as ""."""
     (df.write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
-     .option("quoteAll", True).option("lineSep", "\n")
+     .option("nullValue", CSV_NULL).option("emptyValue", '""')
      .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.schema(schema)
             .option("header", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", CSV_NULL).option("emptyValue", "")
             .option("multiLine", True).option("mode", "FAILFAST")
             .csv(path))
 
