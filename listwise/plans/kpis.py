@@ -122,20 +122,29 @@ def list_completion(lists: DataFrame, todos: DataFrame, as_of: dt.date) -> DataF
         F.try_divide(F.lit(100.0) * finished, todo_count.cast("double")).alias("completion_pct"))
 
 
-def new_user_cohort(users: DataFrame, todos: DataFrame, as_of: dt.date,
-                    min_days: int = 4, of_days: int = 7) -> DataFrame:
-    """Users registered in [T-37, T-7] and how many were active on >= min_days of their first of_days."""
-    t = as_date(as_of)
+def _cohort(users: DataFrame, activity: DataFrame, t: dt.date, min_days: int,
+            of_days: int) -> tuple[DataFrame, DataFrame]:
+    """(cohort size, engaged members) as two one-row frames, from (user_id, day) activity."""
     first, last = _days_before(t, 37), _days_before(t, 7)
     cohort = (users.where((F.col("registration_dt") >= day_start(first))
                           & (F.col("registration_dt") < day_start(last + dt.timedelta(days=1))))
               .select(F.col("id").alias("_uid"), date_of("registration_dt").alias("_reg_day")))
-    activity = active_days(todos, first, last + dt.timedelta(days=of_days))
-    early = (cohort.join(activity, cohort["_uid"] == activity["user_id"], "inner")
+    window = activity.where((F.col("day") >= F.lit(first))
+                            & (F.col("day") < F.lit(last + dt.timedelta(days=of_days))))
+    early = (cohort.join(window, cohort["_uid"] == window["user_id"], "inner")
              .where(F.datediff("day", "_reg_day").between(0, of_days - 1))
              .groupBy("_uid").agg(F.count(F.lit(1)).alias("_days")))
     engaged = early.agg(F.count_if(F.col("_days") >= min_days).alias("engaged_users"))
     size = cohort.agg(F.count(F.lit(1)).alias("cohort_users"))
+    return size, engaged
+
+
+def new_user_cohort(users: DataFrame, todos: DataFrame, as_of: dt.date,
+                    min_days: int = 4, of_days: int = 7) -> DataFrame:
+    """Users registered in [T-37, T-7] and how many were active on >= min_days of their first of_days."""
+    t = as_date(as_of)
+    activity = active_days(todos, _days_before(t, 37), _days_before(t, 7) + dt.timedelta(days=of_days))
+    size, engaged = _cohort(users, activity, t, min_days, of_days)
     return merge_single_rows([size, engaged]).select("cohort_users", "engaged_users")
 
 
@@ -161,26 +170,33 @@ def tasks_by_name_series(todos: DataFrame, as_of: dt.date, days: int = 30) -> Da
 def dashboard(users: DataFrame, lists: DataFrame, todos: DataFrame, as_of: dt.date) -> DataFrame:
     """Every single-number KPI for one date in one row.
 
-    The todo side is one pass: distinct active days before T, each with its
-    previous day, folded into per-user flags and then into counts. The user and
-    list sides are one aggregate each.
+    The todo table is scanned once: rows before T are counted per (creator,
+    day) and the aggregate, far smaller than the todos, is checkpointed; it
+    gives the todo total, the active days (each with its previous day, folded
+    into per-user flags) and the cohort's early activity. The user and list
+    tables are one aggregate each.
     """
     t = as_date(as_of)
-    yesterday, month_start = _days_before(t, 1), _days_before(t, 30)
+    month_start = _days_before(t, 30)
     cohort_first, cohort_last = _days_before(t, 37), _days_before(t, 7)
 
-    days = with_previous_day(active_days(todos, end_day=t))
-    per_user = days.groupBy("user_id").agg(
+    # Checkpointed so the three uses below read one stored aggregate, not the todo table.
+    per_day = (created_between(todos, end_day=t)
+               .groupBy(F.col("creator_id").alias("user_id"), date_of("created_at").alias("day"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .checkpoint(eager=True))
+    n_todos = per_day.agg(F.sum("_n").alias("_todos"))
+    days = per_day.where(F.col("user_id").isNotNull()).select("user_id", "day")
+    per_user = with_previous_day(days).groupBy("user_id").agg(
         F.max("day").alias("_last"),
         F.max((F.col("day") >= F.lit(month_start)) & F.col("prev_day").isNotNull()
               & (F.datediff("day", "prev_day") > 30)).alias("_returned"))
     activity = per_user.agg(
-        F.count_if(F.col("_last") == F.lit(yesterday)).alias("dau"),
+        F.count_if(F.col("_last") == F.lit(_days_before(t, 1))).alias("dau"),
         F.count_if(F.col("_last") >= F.lit(month_start)).alias("mau"),
         F.count_if(F.col("_last") < F.lit(month_start)).alias("churned_users"),
         F.count_if(F.col("_returned")).alias("returned_users"))
 
-    n_todos = created_between(todos, end_day=t).agg(F.count(F.lit(1)).alias("_todos"))
     n_lists = (lists.where(F.col("created_at") < day_start(t))
                .agg(F.count(F.lit(1)).alias("_lists")))
     reg = F.col("registration_dt")
@@ -189,7 +205,7 @@ def dashboard(users: DataFrame, lists: DataFrame, todos: DataFrame, as_of: dt.da
         F.count_if((reg >= day_start(cohort_last)) & (reg < day_start(t))).alias("new_registrations"),
         F.count_if((reg >= day_start(cohort_first))
                    & (reg < day_start(cohort_last + dt.timedelta(days=1)))).alias("cohort_users"))
-    engaged = new_user_cohort(users, todos, t).select("engaged_users")
+    _, engaged = _cohort(users, days, t, 4, 7)
 
     row = merge_single_rows([activity, n_todos, n_lists, user_counts, engaged])
     return row.select(
