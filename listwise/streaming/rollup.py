@@ -54,13 +54,24 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, location:
     sinks.create_table(spark, table, schema, location, partition_by=(partition_col,))
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                    how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` where NULL matches NULL (a todo may lack a date)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    condition = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        condition = term if condition is None else condition & term
+    return left.join(renamed, condition, how)
+
+
 def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame,
                       keys: Sequence[str], partition_col: str) -> None:
     """Replace the rows of ``keys`` found in ``updates``, rewriting only touched partitions."""
     stored = spark.table(table)
     touched = updates.select(partition_col).distinct()
-    kept = (stored.join(touched, partition_col, "left_semi")
-            .join(updates.select(*keys), list(keys), "left_anti"))
+    kept = _null_safe_join(_null_safe_join(stored, touched, (partition_col,), "left_semi"),
+                           updates.select(*keys), keys, "left_anti")
     # One writer task per partition value keeps each rewritten partition to one file.
     new_rows = (sinks.conform(kept.unionByName(updates.select(*kept.columns)), stored.schema)
                 .repartition(partition_col).checkpoint(eager=True))
@@ -73,38 +84,56 @@ def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame,
     spark.catalog.refreshTable(table)
 
 
-def _list_day_totals(todos: DataFrame, users: DataFrame) -> DataFrame:
-    """Running totals per (creator, date, list); the date falls back to registration."""
-    accounts = _account_keys(users)
-    dated = (todos.join(accounts, todos["creator_id"] == accounts["_uid"], "left")
-             .select("creator_id", date_of(F.coalesce("created_at", "_reg")).alias("date"),
-                     "list_id", "is_finished"))
-    return (dated.groupBy("creator_id", "date", "list_id")
+def _list_day_totals(todos: DataFrame) -> DataFrame:
+    """Running totals per (creator, creation date, list); the date is NULL without a time.
+
+    The state is keyed on the todo's own columns, so the stream needs no lookup
+    per row; the fall-back to the registration date happens per micro-batch on
+    the aggregated rows.
+    """
+    return (todos.groupBy("creator_id", date_of("created_at").alias("date"), "list_id")
             .agg(F.count(F.lit(1)).alias("todo_count"),
                  F.count_if(F.col("is_finished")).alias("finished_count")))
 
 
+def _with_day(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Adds ``day``: the creation date, else the creator's registration date, and ``_reg``."""
+    return (rows.join(accounts, rows["creator_id"] == accounts["_uid"], "left")
+            .withColumn("day", F.coalesce(F.col("date"), date_of("_reg"))))
+
+
 def start_daily_rollup(spark: SparkSession, input_dir: str, users: DataFrame, rollup_table: str,
                        list_day_table: str, checkpoint_dir: str, available_now: bool = True,
                        max_files_per_trigger: int = 1,
                        processing_time: str | None = None) -> StreamingQuery:
-    """Start the streaming corrected rollup; both tables must exist (``create_stream_tables``)."""
-    totals = _list_day_totals(todo_stream(spark, input_dir, max_files_per_trigger), users)
+    """Start the streaming corrected rollup; both tables must exist (``create_stream_tables``).
+
+    Each micro-batch upserts the new (creator, date, list) totals, then rebuilds
+    the rollup rows of the (user, day) groups they touch from the stored totals
+    of the touched creators only.
+    """
+    totals = _list_day_totals(todo_stream(spark, input_dir, max_files_per_trigger))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         upsert_partitions(session, list_day_table, batch, ("creator_id", "date", "list_id"), "date")
-        touched = batch.select("creator_id", "date").distinct()
-        groups = (session.table(list_day_table).join(touched, ["creator_id", "date"], "left_semi")
-                  .groupBy("creator_id", "date")
-                  .agg(F.sum("todo_count").cast("int").alias("todo_count"),
-                       F.count(F.lit(1)).cast("int").alias("list_count"),
-                       F.sum("finished_count").cast("int").alias("finished_count")))
         accounts = _account_keys(users)
-        rows = (groups.join(accounts, groups["creator_id"] == accounts["_uid"], "left")
+        touched_creators = batch.select("creator_id").distinct()
+        touched = (_with_day(batch.select("creator_id", "date").distinct(),
+                             accounts.join(touched_creators,
+                                           accounts["_uid"] == touched_creators["creator_id"],
+                                           "left_semi"))
+                   .select("creator_id", "day").distinct())
+        stored = (session.table(list_day_table)
+                  .join(touched_creators, "creator_id", "left_semi"))
+        resolved = _with_day(stored, accounts).join(touched, ["creator_id", "day"], "left_semi")
+        rows = (resolved.groupBy("creator_id", "day", "_uid", "_reg")
+                .agg(F.sum("todo_count").cast("int").alias("todo_count"),
+                     F.count_distinct("list_id").cast("int").alias("list_count"),
+                     F.sum("finished_count").cast("int").alias("finished_count"))
                 .select(F.coalesce("_uid", "creator_id").alias("user_id"),
-                        F.col("_reg").alias("registration_dt"), "date", "todo_count",
-                        "list_count", "finished_count"))
+                        F.col("_reg").alias("registration_dt"), F.col("day").alias("date"),
+                        "todo_count", "list_count", "finished_count"))
         upsert_partitions(session, rollup_table, rows, ("user_id", "date"), "date")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)

@@ -13,10 +13,13 @@ from fixtures import TODOS, frames, ts
 
 COLUMNS = [f.name for f in schemas.AGG_DAILY_USER_TODO.fields]
 
-# a late row for an early day, a repeated row and a row of an unknown creator
+# a late row for an early day, a repeated row, a row of an unknown creator and rows
+# without a creation time, which count on the creator's registration day
 LATE = [(40, "Call", ts("2024-01-24 11:00:00"), None, True, 3, 3),
         (40, "Call", ts("2024-01-24 11:00:00"), None, True, 3, 3),
-        (41, "Start", ts("2024-01-26 11:00:00"), None, False, 77, 2)]
+        (41, "Start", ts("2024-01-26 11:00:00"), None, False, 77, 2),
+        (42, "Call", None, None, False, 2, 2),
+        (43, "Call", None, None, True, 2, 5)]
 
 
 def _write_files(spark, folder, groups):
@@ -56,7 +59,8 @@ def test_stream_active_users_by_day(spark):
     table = stream.run_active_users_by_day(spark, f"{root}/incoming/*", f"{root}/tables",
                                            f"a_{uuid.uuid4().hex[:8]}", f"{root}/ckpt")
     todos = spark.createDataFrame(TODOS + LATE, schemas.APP_TODO)
-    expected = (todos.groupBy(F.col("created_at").cast("date").alias("day"))
+    expected = (todos.where("created_at IS NOT NULL")
+                .groupBy(F.col("created_at").cast("date").alias("day"))
                 .agg(F.countDistinct("creator_id").alias("active_users")))
     assert sorted(tuple(r) for r in spark.table(table).select("day", "active_users").collect()) \
         == sorted(tuple(r) for r in expected.collect())
