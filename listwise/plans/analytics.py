@@ -125,3 +125,35 @@ def shared_list_groups(lists: DataFrame, todos: DataFrame) -> DataFrame:
     return (members.join(sizes, "component")
             .select(F.col("node").alias("user_id"), F.col("component").alias("group_id"),
                     "group_size"))
+
+
+def weekly_active_users(todos: DataFrame, as_of: dt.date) -> DataFrame:
+    """Distinct active users per Monday-started week, for every complete week before T.
+
+    Weeks run from the first week with activity to the last week that ends
+    before T; quiet weeks give 0. Activity is reduced to distinct (user, week)
+    pairs first, so the count per week is a plain row count.
+    """
+    t = as_date(as_of)
+    weeks = (created_between(todos, end_day=t).where(F.col("creator_id").isNotNull())
+             .select("creator_id", week_start(date_of("created_at")).alias("week_start"))
+             .distinct())
+    counts = weeks.groupBy("week_start").agg(F.count(F.lit(1)).alias("_n"))
+    bounds = counts.agg(F.min("week_start").alias("_first"))
+    calendar_weeks = bounds.select(F.explode(F.sequence(
+        F.col("_first"), F.date_sub(week_start(F.lit(t)), 7),
+        F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    return (calendar_weeks.join(counts, "week_start", "left")
+            .select("week_start", F.coalesce("_n", F.lit(0)).cast("bigint").alias("active_users")))
+
+
+def open_todo_backlog(todos: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per creator, the todos created before T that are not finished, and the oldest one's age."""
+    t = as_date(as_of)
+    open_rows = created_between(todos, end_day=t).where(
+        F.col("creator_id").isNotNull() & ~F.coalesce(F.col("is_finished"), F.lit(False)))
+    return (open_rows.groupBy(F.col("creator_id").alias("user_id"))
+            .agg(F.count(F.lit(1)).alias("open_todos"),
+                 date_of(F.min("created_at")).alias("oldest_open_date"))
+            .withColumn("oldest_open_age_days",
+                        F.datediff(F.lit(t), "oldest_open_date").cast("int")))

@@ -244,6 +244,16 @@ def activity_spells(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPS
     return activity.spells(read_table(spark, source_dir, "app_todo"), as_of, gap)
 
 
+def weekly_active_users(spark: SparkSession, source_dir: str,
+                        as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    return analytics.weekly_active_users(read_table(spark, source_dir, "app_todo"), as_of)
+
+
+def open_todo_backlog(spark: SparkSession, source_dir: str,
+                      as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    return analytics.open_todo_backlog(read_table(spark, source_dir, "app_todo"), as_of)
+
+
 # Validation
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
