@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwise.functions.dates import day_start
+from listwise.operators.joins import lookup
 from listwise.schemas import (FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS, REQUIRED_COLUMNS,
                               SOURCE_TABLES, UNIQUE_COLUMNS)
 
@@ -138,8 +139,8 @@ def _todo_time_rules(todos: DataFrame, lists: DataFrame, users: DataFrame) -> Da
     """Todos with their list's creation and creator's last login, and their broken time rules."""
     list_times = lists.select(F.col("id").alias("_lid"), F.col("created_at").alias("_list_created"))
     logins = users.select(F.col("id").alias("_uid"), F.col("last_login_dt").alias("_login"))
-    joined = (todos.join(list_times, todos["list_id"] == list_times["_lid"], "left")
-              .join(logins, F.col("creator_id") == logins["_uid"], "left"))
+    joined = lookup(lookup(todos, "list_id", list_times, "_lid", "left"),
+                    "creator_id", logins, "_uid", "left")
     created, finished, login = F.col("created_at"), F.col("finished_at"), F.col("_login")
     return joined.withColumn("_rules", F.array_compact(F.array(
         F.when(created < F.col("_list_created"), F.lit("todo_before_list")),

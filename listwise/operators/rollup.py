@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwise.functions.dates import date_of, hours_between
+from listwise.operators.joins import lookup
 
 REFERENCE = "reference"
 CORRECTED = "corrected"
@@ -35,7 +36,7 @@ def _account_keys(users: DataFrame) -> DataFrame:
 def todo_user_left_join(todos: DataFrame, users: DataFrame) -> DataFrame:
     """Every todo with its creator's id and registration, NULL when the creator is unknown."""
     accounts = _account_keys(users)
-    return (todos.join(accounts, todos["creator_id"] == accounts["_uid"], "left")
+    return (lookup(todos, "creator_id", accounts, "_uid", "left")
             .select(F.col("id").alias("todo_id"), "creator_id", "list_id", "created_at",
                     "is_finished", F.col("_uid").alias("user_id"),
                     F.col("_reg").alias("registration_dt")))
@@ -44,7 +45,7 @@ def todo_user_left_join(todos: DataFrame, users: DataFrame) -> DataFrame:
 def coalesce_keys(todos: DataFrame, users: DataFrame) -> DataFrame:
     """Per todo, the account id else the creator id, and creation else registration time."""
     accounts = _account_keys(users)
-    return (todos.join(accounts, todos["creator_id"] == accounts["_uid"], "left")
+    return (lookup(todos, "creator_id", accounts, "_uid", "left")
             .select(F.col("id").alias("todo_id"),
                     F.coalesce("_uid", "creator_id").alias("user_id"),
                     F.coalesce("created_at", "_reg").alias("activity_ts")))
@@ -142,8 +143,8 @@ def lookup_list_and_creator(todos: DataFrame, lists: DataFrame, users: DataFrame
     """Each todo with a known creator and list, plus the list's creation and creator's times."""
     creators = users.select(F.col("id").alias("_uid"), "registration_dt", "last_login_dt")
     list_times = lists.select(F.col("id").alias("_lid"), F.col("created_at").alias("list_created_at"))
-    return (todos.join(list_times, todos["list_id"] == list_times["_lid"], "inner")
-            .join(creators, F.col("creator_id") == creators["_uid"], "inner")
+    with_list = lookup(todos, "list_id", list_times, "_lid", "inner")
+    return (lookup(with_list, "creator_id", creators, "_uid", "inner")
             .select(F.col("id").alias("todo_id"), "created_at", "finished_at", "creator_id",
                     "list_id", "list_created_at", "registration_dt", "last_login_dt"))
 
