@@ -2,7 +2,7 @@
 
 ``daily_rollup`` and ``user_dimension`` reproduce the nightly warehouse: a
 per-user-per-day todo rollup and a per-user dimension built from that rollup.
-The default ``mode="reference"`` keeps the warehouse's historical semantics
+The default ``mode="as_written"`` keeps the warehouse's historical semantics
 (its finished count counts every todo, its list total adds daily distinct
 counts, its last login is the last todo day, and it covers only users with
 todos); ``mode="corrected"`` computes what the column names promise.
@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from listwise.functions.dates import date_of, hours_between
 from listwise.operators.joins import lookup
 
-REFERENCE = "reference"
+AS_WRITTEN = "as_written"
 CORRECTED = "corrected"
 
 
 def _check_mode(mode: str) -> None:
-    if mode not in (REFERENCE, CORRECTED):
-        raise ValueError(f"mode must be {REFERENCE!r} or {CORRECTED!r}, got {mode!r}")
+    if mode not in (AS_WRITTEN, CORRECTED):
+        raise ValueError(f"mode must be {AS_WRITTEN!r} or {CORRECTED!r}, got {mode!r}")
 
 
 def _account_keys(users: DataFrame) -> DataFrame:
@@ -66,10 +66,10 @@ def dated_todos(todos: DataFrame, users: DataFrame) -> DataFrame:
     return dated.unionByName(undated)
 
 
-def rollup_dated(dated: DataFrame, users: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def rollup_dated(dated: DataFrame, users: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
     """The daily rollup of rows already keyed by (creator_id, date)."""
     _check_mode(mode)
-    finished = (F.count(F.when(F.col("is_finished"), 1).otherwise(0)) if mode == REFERENCE
+    finished = (F.count(F.when(F.col("is_finished"), 1).otherwise(0)) if mode == AS_WRITTEN
                 else F.count_if(F.col("is_finished")))
     daily = (dated.groupBy("creator_id", "date")
              .agg(F.count(F.lit(1)).cast("int").alias("todo_count"),
@@ -82,7 +82,7 @@ def rollup_dated(dated: DataFrame, users: DataFrame, mode: str = REFERENCE) -> D
                     "list_count", "finished_count"))
 
 
-def daily_rollup(todos: DataFrame, users: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def daily_rollup(todos: DataFrame, users: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
     """One row per (user_id, date) with at least one todo.
 
     user_id is the matched account's id, which equals the creator id, so the
@@ -114,10 +114,10 @@ def user_dimension_corrected(todos: DataFrame, users: DataFrame) -> DataFrame:
                     F.coalesce("_finished", F.lit(0)).cast("int").alias("total_finished_todo")))
 
 
-def user_dimension(todos: DataFrame, users: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def user_dimension(todos: DataFrame, users: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
     _check_mode(mode)
-    if mode == REFERENCE:
-        return dimension_from_rollup(daily_rollup(todos, users, REFERENCE))
+    if mode == AS_WRITTEN:
+        return dimension_from_rollup(daily_rollup(todos, users, AS_WRITTEN))
     return user_dimension_corrected(todos, users)
 
 

@@ -78,20 +78,20 @@ class WarehouseTables:
 
 
 def refresh_warehouse(spark: SparkSession, users: DataFrame, todos: DataFrame, location: str,
-                      mode: str = rollup.REFERENCE, namespace: str = "dwh") -> WarehouseTables:
+                      mode: str = rollup.AS_WRITTEN, namespace: str = "dwh") -> WarehouseTables:
     """Rebuild the daily rollup, then the user dimension, replacing both in full.
 
-    In reference mode the dimension is built from the stored rollup files. Both
+    In as-written mode the dimension is built from the stored rollup files. Both
     new versions are written before either table is switched, so a failed run
     leaves both tables with their previous contents.
     """
-    suffix = "" if mode == rollup.REFERENCE else "_corrected"
+    suffix = "" if mode == rollup.AS_WRITTEN else "_corrected"
     create_warehouse(spark, location, namespace, users, suffix)
     agg, dim = f"{namespace}.{AGG_TABLE}{suffix}", f"{namespace}.{DIM_TABLE}{suffix}"
     agg_path = sinks.write_version(
         sinks.conform(rollup.daily_rollup(todos, users, mode), spark.table(agg).schema),
         _table_root(spark, agg))
-    if mode == rollup.REFERENCE:
+    if mode == rollup.AS_WRITTEN:
         stored = spark.read.schema(spark.table(agg).schema).parquet(agg_path)
         dimension = rollup.dimension_from_rollup(stored)
     else:

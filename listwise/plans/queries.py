@@ -40,7 +40,7 @@ def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def agg_daily_user_todo(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
-    return rollup.daily_rollup(src.todos, src.users, rollup.REFERENCE)
+    return rollup.daily_rollup(src.todos, src.users, rollup.AS_WRITTEN)
 
 
 def agg_daily_user_todo_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def agg_daily_user_todo_corrected(spark: SparkSession, source_dir: str) -> DataF
 
 def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
-    return rollup.user_dimension(src.todos, src.users, rollup.REFERENCE)
+    return rollup.user_dimension(src.todos, src.users, rollup.AS_WRITTEN)
 
 
 def dim_user_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,7 +405,7 @@ def create_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
     tables = jobs.refresh_warehouse(spark, src.users, src.todos, scratch_dir(spark, "dwh"),
-                                    rollup.REFERENCE)
+                                    rollup.AS_WRITTEN)
     return spark.table(tables.dimension)
 
 

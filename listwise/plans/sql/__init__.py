@@ -1,4 +1,4 @@
-"""Reference SQL, one file per query, stating each query's result in plain SQL.
+"""SQL statements, one file per query, stating each query's result in plain SQL.
 
 The statements read views named after the source tables (app_user, app_list,
 app_todo, todo_batch, user_export, list_export) and use 2026-12-01 as the
@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

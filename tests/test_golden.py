@@ -27,7 +27,7 @@ def test_daily_rollup_both_modes(tables):
         (5, D(2024, 1, 30)): (1, 1, 1, 0), (5, D(2024, 2, 29)): (1, 1, 1, 0),
         (5, D(2024, 3, 1)): (1, 1, 1, 0)}
     ref = {(r.user_id, r.date): (r.todo_count, r.list_count, r.finished_count)
-           for r in rollup.daily_rollup(todos, users, "reference").collect()}
+           for r in rollup.daily_rollup(todos, users, "as_written").collect()}
     fixed = {(r.user_id, r.date): r.finished_count
              for r in rollup.daily_rollup(todos, users, "corrected").collect()}
     assert ref == {k: v[:3] for k, v in expected.items()}
@@ -37,7 +37,7 @@ def test_daily_rollup_both_modes(tables):
 def test_user_dimension_both_modes(tables):
     users, _, todos = tables
     ref = {r.user_id: (r.last_login_date, r.total_todo, r.total_list, r.total_finished_todo)
-           for r in rollup.user_dimension(todos, users, "reference").collect()}
+           for r in rollup.user_dimension(todos, users, "as_written").collect()}
     assert ref == {1: (D(2024, 2, 29), 4, 3, 4), 2: (D(2024, 1, 30), 1, 1, 1),
                    3: (D(2024, 1, 31), 5, 5, 5), 5: (D(2024, 3, 1), 3, 3, 3)}
     fixed = {r.user_id: (r.last_login_date, r.total_todo, r.total_list, r.total_finished_todo)

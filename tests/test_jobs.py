@@ -31,15 +31,15 @@ def _rows(df):
 def test_refresh_is_repeatable_and_keeps_old_contents_on_failure(spark, scratch):
     users, _, todos = frames(spark)
     ns = _ns()
-    tables = jobs.refresh_warehouse(spark, users, todos, scratch, rollup.REFERENCE, ns)
+    tables = jobs.refresh_warehouse(spark, users, todos, scratch, rollup.AS_WRITTEN, ns)
     first_dim = _rows(spark.table(tables.dimension))
     first_agg = _rows(spark.table(tables.rollup))
-    assert first_dim == _rows(rollup.user_dimension(todos, users, rollup.REFERENCE))
-    jobs.refresh_warehouse(spark, users, todos, scratch, rollup.REFERENCE, ns)
+    assert first_dim == _rows(rollup.user_dimension(todos, users, rollup.AS_WRITTEN))
+    jobs.refresh_warehouse(spark, users, todos, scratch, rollup.AS_WRITTEN, ns)
     assert _rows(spark.table(tables.dimension)) == first_dim
     broken = todos.withColumn("created_at", F.when(F.col("id") > 0, F.raise_error(F.lit("boom"))))
     with pytest.raises(Exception):
-        jobs.refresh_warehouse(spark, users, broken, scratch, rollup.REFERENCE, ns)
+        jobs.refresh_warehouse(spark, users, broken, scratch, rollup.AS_WRITTEN, ns)
     assert _rows(spark.table(tables.dimension)) == first_dim
     assert _rows(spark.table(tables.rollup)) == first_agg
 
