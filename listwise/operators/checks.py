@@ -123,7 +123,7 @@ def temporal_violations(users: DataFrame, lists: DataFrame, todos: DataFrame,
 
     owners = users.select(F.col("id").alias("_uid"), F.col("registration_dt").alias("_reg"),
                           F.col("last_login_dt").alias("_login"))
-    list_rules = (lists.join(owners, lists["creator_id"] == owners["_uid"], "inner")
+    list_rules = (lookup(lists, "creator_id", owners, "_uid", "inner")
                   .select("id", F.array_compact(F.array(
                       F.when(F.col("created_at") < F.col("_reg"),
                              F.lit("list_before_owner_registration")),

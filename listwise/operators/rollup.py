@@ -134,7 +134,7 @@ def group_by_expressions(todos: DataFrame, users: DataFrame) -> DataFrame:
 def lookup_creator(lists: DataFrame, users: DataFrame) -> DataFrame:
     """Each list with a known owner, plus the owner's registration and last login."""
     owners = users.select(F.col("id").alias("_uid"), "registration_dt", "last_login_dt")
-    return (lists.join(owners, lists["creator_id"] == owners["_uid"], "inner")
+    return (lookup(lists, "creator_id", owners, "_uid", "inner")
             .select(F.col("id").alias("list_id"), "creator_id", "created_at",
                     "registration_dt", "last_login_dt"))
 
