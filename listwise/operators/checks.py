@@ -95,32 +95,29 @@ def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames).distinct()
 
 
+def long_values(table: str, df: DataFrame) -> DataFrame:
+    """Values of one table longer than their declared limit, in code points as stored."""
+    frames = [df.where(F.length(column) > limit)
+              .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "id",
+                      F.length(column).cast("int").alias("value_length"))
+              for column, limit in MAX_LENGTHS[table].items()]
+    return _union_all(frames)
+
+
 def check_max_length(tables: dict[str, DataFrame]) -> DataFrame:
     """Strings longer than their declared limit, in Unicode code points as stored."""
-    frames = []
-    for table, limits in MAX_LENGTHS.items():
-        for column, limit in limits.items():
-            frames.append(tables[table]
-                          .where(F.length(column) > limit)
-                          .select(F.lit(table).alias("table_name"),
-                                  F.lit(column).alias("column_name"), "id",
-                                  F.length(column).cast("int").alias("value_length")))
-    return _union_all(frames).distinct()
+    return _union_all([long_values(t, tables[t]) for t in MAX_LENGTHS]).distinct()
 
 
-def temporal_violations(users: DataFrame, lists: DataFrame, todos: DataFrame,
-                        as_of: dt.date) -> DataFrame:
-    """Rows whose times break the ordering rules, as distinct (rule, id).
-
-    A comparison with a NULL or a missing parent breaks no rule.
-    """
+def _account_and_list_time_rules(users: DataFrame, lists: DataFrame,
+                                 as_of: dt.date) -> DataFrame:
+    """(id, _rules) for accounts and lists: the time rules each row breaks."""
     cap = day_start(as_of)
     login, reg = F.col("last_login_dt"), F.col("registration_dt")
     user_rules = users.select(
         "id", F.array_compact(F.array(
             F.when(login < reg, F.lit("user_login_before_registration")),
             F.when(login > cap, F.lit("user_login_after_today")))).alias("_rules"))
-
     owners = users.select(F.col("id").alias("_uid"), F.col("registration_dt").alias("_reg"),
                           F.col("last_login_dt").alias("_login"))
     list_rules = (lookup(lists, "creator_id", owners, "_uid", "inner")
@@ -129,10 +126,22 @@ def temporal_violations(users: DataFrame, lists: DataFrame, todos: DataFrame,
                              F.lit("list_before_owner_registration")),
                       F.when(F.col("created_at") > F.col("_login"),
                              F.lit("list_after_owner_login")))).alias("_rules")))
+    return user_rules.unionByName(list_rules)
+
+
+def _explode_rules(rows: DataFrame) -> DataFrame:
+    return rows.select(F.explode("_rules").alias("rule"), "id").distinct()
 
-    todo_rules = _todo_time_rules(todos, lists, users)
-    return (_union_all([user_rules, list_rules, todo_rules.select("id", "_rules")])
-            .select(F.explode("_rules").alias("rule"), "id").distinct())
+
+def temporal_violations(users: DataFrame, lists: DataFrame, todos: DataFrame,
+                        as_of: dt.date) -> DataFrame:
+    """Rows whose times break the ordering rules, as distinct (rule, id).
+
+    A comparison with a NULL or a missing parent breaks no rule.
+    """
+    todo_rules = _todo_time_rules(todos, lists, users).select("id", "_rules")
+    return _explode_rules(_account_and_list_time_rules(users, lists, as_of)
+                          .unionByName(todo_rules))
 
 
 def _todo_time_rules(todos: DataFrame, lists: DataFrame, users: DataFrame) -> DataFrame:
@@ -153,31 +162,68 @@ def check_export_order(user_export: DataFrame) -> DataFrame:
             .select("id", "registration_dt", "last_login_dt"))
 
 
+def _counts(frame: DataFrame, check_name: str, rule: F.Column) -> DataFrame:
+    """(check_name, rule, violations) with one row per rule that has rows in ``frame``."""
+    return (frame.groupBy(rule.alias("rule")).agg(F.count(F.lit(1)).alias("violations"))
+            .select(F.lit(check_name).alias("check_name"), "rule", "violations"))
+
+
+def todo_row_checks(todos: DataFrame, users: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every todo row with what the todo checks need, from one pass over the todos.
+
+    Adds the matched account (``_uid``, NULL when unknown), the matched list
+    (``_lid``), ``_rid`` (the id when it is repeated) and ``_rules`` (broken
+    time rules). Lookups are on unique keys, so the row count is unchanged.
+    """
+    repeated = repeated_keys(todos, "id").select(F.col("id").alias("_rid"))
+    base = _todo_time_rules(todos, lists, users)
+    return base.join(repeated, base["id"] == repeated["_rid"], "left")
+
+
 def validation_report(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
-    """Every violation of the six checks as (check_name, rule, violations); empty when clean."""
-    counted = [
-        check_not_null(tables).where(F.col("null_count") > 0).select(
-            F.lit("not_null").alias("check_name"),
-            F.concat_ws(".", "table_name", "column_name").alias("rule"),
+    """Every violation of the six checks as (check_name, rule, violations); empty when clean.
+
+    Account and list checks run on those (smaller) tables. Every todo check is
+    derived from one checkpointed pass of per-row flags (``todo_row_checks``),
+    so the todo table is read once instead of once per check.
+    """
+    users, lists, todos = tables["app_user"], tables["app_list"], tables["app_todo"]
+    rows = todo_row_checks(todos, users, lists).checkpoint(eager=True)
+    table_rule = F.concat_ws(".", "table_name", "column_name")
+    nulls = _union_all([null_counts("app_user", users, REQUIRED_COLUMNS["app_user"]),
+                        null_counts("app_list", lists, REQUIRED_COLUMNS["app_list"]),
+                        null_counts("app_todo", rows, REQUIRED_COLUMNS["app_todo"])])
+    repeated = _union_all([
+        repeated_keys(users, "id").select(F.lit("app_user").alias("table_name"), "id"),
+        repeated_keys(lists, "id").select(F.lit("app_list").alias("table_name"), "id"),
+        rows.where(F.col("_rid").isNotNull())
+        .select(F.lit("app_todo").alias("table_name"), "id").distinct()])
+    orphaned = _union_all([
+        orphans(lists, "creator_id", users).select(F.lit("list_creator").alias("relation"),
+                                                   "child_id", "missing_id"),
+        rows.where(F.col("creator_id").isNotNull() & F.col("_uid").isNull())
+        .select(F.lit("todo_creator").alias("relation"), F.col("id").alias("child_id"),
+                F.col("creator_id").alias("missing_id")).distinct(),
+        rows.where(F.col("list_id").isNotNull() & F.col("_lid").isNull())
+        .select(F.lit("todo_list").alias("relation"), F.col("id").alias("child_id"),
+                F.col("list_id").alias("missing_id")).distinct()])
+    too_long = _union_all([
+        long_values("app_user", users).distinct(),
+        long_values("app_list", lists).distinct(),
+        rows.where(F.length("description") > MAX_LENGTHS["app_todo"]["description"])
+        .select(F.lit("app_todo").alias("table_name"), F.lit("description").alias("column_name"),
+                "id", F.length("description").cast("int").alias("value_length")).distinct()])
+    timing = _explode_rules(_account_and_list_time_rules(users, lists, as_of)
+                            .unionByName(rows.select("id", "_rules")))
+    return _union_all([
+        nulls.where(F.col("null_count") > 0).select(
+            F.lit("not_null").alias("check_name"), table_rule.alias("rule"),
             F.col("null_count").alias("violations")),
-        check_primary_key(tables).groupBy(F.col("table_name").alias("rule")).agg(
-            F.count(F.lit(1)).alias("violations")).select(
-            F.lit("primary_key").alias("check_name"), "rule", "violations"),
-        check_unique(tables["app_user"]).groupBy(F.col("column_name").alias("rule")).agg(
-            F.count(F.lit(1)).alias("violations")).select(
-            F.lit("unique").alias("check_name"), "rule", "violations"),
-        check_foreign_key(tables).groupBy(F.col("relation").alias("rule")).agg(
-            F.count(F.lit(1)).alias("violations")).select(
-            F.lit("foreign_key").alias("check_name"), "rule", "violations"),
-        check_max_length(tables).groupBy(
-            F.concat_ws(".", "table_name", "column_name").alias("rule")).agg(
-            F.count(F.lit(1)).alias("violations")).select(
-            F.lit("max_length").alias("check_name"), "rule", "violations"),
-        temporal_violations(tables["app_user"], tables["app_list"], tables["app_todo"], as_of)
-        .groupBy(F.col("rule")).agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit("temporal_order").alias("check_name"), "rule", "violations"),
-    ]
-    return _union_all(counted)
+        _counts(repeated, "primary_key", F.col("table_name")),
+        _counts(check_unique(users), "unique", F.col("column_name")),
+        _counts(orphaned, "foreign_key", F.col("relation")),
+        _counts(too_long, "max_length", table_rule),
+        _counts(timing, "temporal_order", F.col("rule"))])
 
 
 def assert_valid(report: DataFrame) -> None:
@@ -198,9 +244,7 @@ def quarantine_reasons(todos: DataFrame, users: DataFrame, lists: DataFrame) ->
     any_null = F.lit(False)
     for c in required:
         any_null = any_null | F.col(c).isNull()
-    repeated = repeated_keys(todos, "id").select(F.col("id").alias("_rid"))
-    base = _todo_time_rules(todos, lists, users)
-    flagged = base.join(repeated, base["id"] == repeated["_rid"], "left")
+    flagged = todo_row_checks(todos, users, lists)
     limit = MAX_LENGTHS["app_todo"]["description"]
     reasons = F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(
         F.when(any_null, F.lit("null_required")),
