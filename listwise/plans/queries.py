@@ -31,6 +31,12 @@ HISTORY_START = dt.date(2024, 1, 1)
 DEFAULT_SEED = 42
 
 
+def _size(n: int | None, mirrored: DataFrame, floor: int) -> int:
+    """A generator's row count: ``n`` when given, else the larger of ``floor`` and the number
+    of rows of the table it mirrors, so that a synthetic copy keeps pace with the real one."""
+    return n if n is not None else max(floor, mirrored.count())
+
+
 def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     src = load_sources(spark, source_dir)
     return {"app_user": src.users, "app_list": src.lists, "app_todo": src.todos}
@@ -322,59 +328,70 @@ def epoch_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Generators; output columns take the types of the application table they stand in for.
 
-def id_range(spark: SparkSession, source_dir: str, n: int = 1_000_000,
+def id_range(spark: SparkSession, source_dir: str, n: int | None = None,
              first_id: int = 1) -> DataFrame:
-    id_type = read_table(spark, source_dir, "app_todo").schema["id"].dataType
-    return gen.id_range(spark, n, first_id).select(F.col("id").cast(id_type))
+    todos = read_table(spark, source_dir, "app_todo")
+    return gen.id_range(spark, _size(n, todos, 1_000_000), first_id).select(
+        F.col("id").cast(todos.schema["id"].dataType))
 
 
-def gen_users(spark: SparkSession, source_dir: str, n: int = 200_000, first_id: int = 1,
+def gen_users(spark: SparkSession, source_dir: str, n: int | None = None, first_id: int = 1,
               as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
-    schema = read_table(spark, source_dir, "app_user").schema
-    return sinks.conform(gen.users(spark, n, as_of, seed, first_id), schema)
+    users = read_table(spark, source_dir, "app_user")
+    return sinks.conform(gen.users(spark, _size(n, users, 200_000), as_of, seed, first_id),
+                         users.schema)
 
 
-def gen_lists(spark: SparkSession, source_dir: str, n: int = 500_000, first_id: int = 1,
+def gen_lists(spark: SparkSession, source_dir: str, n: int | None = None, first_id: int = 1,
               seed: int = DEFAULT_SEED) -> DataFrame:
     users = read_table(spark, source_dir, "app_user")
-    return sinks.conform(gen.lists(users, n, seed, first_id), schemas.APP_LIST)
+    lists = read_table(spark, source_dir, "app_list")
+    return sinks.conform(gen.lists(users, _size(n, lists, 500_000), seed, first_id),
+                         schemas.APP_LIST)
 
 
-def gen_todos(spark: SparkSession, source_dir: str, n: int = 2_000_000, first_id: int = 1,
+def gen_todos(spark: SparkSession, source_dir: str, n: int | None = None, first_id: int = 1,
               seed: int = DEFAULT_SEED) -> DataFrame:
     src = load_sources(spark, source_dir)
-    return sinks.conform(gen.todos(src.users, src.lists, n, seed, first_id), schemas.APP_TODO)
+    return sinks.conform(gen.todos(src.users, src.lists, _size(n, src.todos, 2_000_000), seed,
+                                   first_id), schemas.APP_TODO)
 
 
-def gen_flat_users(spark: SparkSession, source_dir: str, n: int = 100_000,
+def gen_flat_users(spark: SparkSession, source_dir: str, n: int | None = None,
                    as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
-    schema = read_table(spark, source_dir, "user_export").schema
-    return sinks.conform(gen.flat_users(spark, n, as_of, seed), schema)
+    exported = read_table(spark, source_dir, "user_export")
+    return sinks.conform(gen.flat_users(spark, _size(n, exported, 100_000), as_of, seed),
+                         exported.schema)
 
 
-def gen_flat_lists(spark: SparkSession, source_dir: str, n: int = 100_000, n_users: int = 50_000,
-                   as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
-    schema = read_table(spark, source_dir, "list_export").schema
-    return sinks.conform(gen.flat_lists(spark, n, n_users, as_of, seed), schema)
+def gen_flat_lists(spark: SparkSession, source_dir: str, n: int | None = None,
+                   n_users: int | None = None, as_of: dt.date = SNAPSHOT_DATE,
+                   seed: int = DEFAULT_SEED) -> DataFrame:
+    exported = read_table(spark, source_dir, "list_export")
+    owners = _size(n_users, read_table(spark, source_dir, "user_export"), 50_000)
+    return sinks.conform(gen.flat_lists(spark, _size(n, exported, 100_000), owners, as_of, seed),
+                         exported.schema)
 
 
-def gen_category(spark: SparkSession, source_dir: str, n: int = 700_000,
+def gen_category(spark: SparkSession, source_dir: str, n: int | None = None,
                  seed: int = DEFAULT_SEED) -> DataFrame:
-    title_type = read_table(spark, source_dir, "app_list").schema["title"].dataType
-    return gen.category(spark, n, seed, gen.LIST_TITLES).select(
-        "id", F.col("value").cast(title_type))
+    lists = read_table(spark, source_dir, "app_list")
+    return gen.category(spark, _size(n, lists, 700_000), seed, gen.LIST_TITLES).select(
+        "id", F.col("value").cast(lists.schema["title"].dataType))
 
 
-def gen_boolean(spark: SparkSession, source_dir: str, n: int = 1_000_000, pct: float = 25,
+def gen_boolean(spark: SparkSession, source_dir: str, n: int | None = None, pct: float = 25,
                 seed: int = DEFAULT_SEED) -> DataFrame:
-    flag_type = read_table(spark, source_dir, "app_todo").schema["is_finished"].dataType
-    return gen.boolean(spark, n, pct, seed).select("id", F.col("value").cast(flag_type))
+    todos = read_table(spark, source_dir, "app_todo")
+    return gen.boolean(spark, _size(n, todos, 1_000_000), pct, seed).select(
+        "id", F.col("value").cast(todos.schema["is_finished"].dataType))
 
 
-def gen_foreign_key(spark: SparkSession, source_dir: str, n: int = 1_000_000, lo: int = 1,
+def gen_foreign_key(spark: SparkSession, source_dir: str, n: int | None = None, lo: int = 1,
                     hi: int = 1_000, seed: int = DEFAULT_SEED) -> DataFrame:
-    key_type = read_table(spark, source_dir, "app_todo").schema["creator_id"].dataType
-    return gen.foreign_key(spark, n, lo, hi, seed).select("id", F.col("value").cast(key_type))
+    todos = read_table(spark, source_dir, "app_todo")
+    return gen.foreign_key(spark, _size(n, todos, 1_000_000), lo, hi, seed).select(
+        "id", F.col("value").cast(todos.schema["creator_id"].dataType))
 
 
 def gen_timestamp_between(spark: SparkSession, source_dir: str,
@@ -382,10 +399,11 @@ def gen_timestamp_between(spark: SparkSession, source_dir: str,
     return gen.timestamps_between(read_table(spark, source_dir, "app_user"), seed)
 
 
-def gen_identity_columns(spark: SparkSession, source_dir: str, n: int = 1_000_000,
+def gen_identity_columns(spark: SparkSession, source_dir: str, n: int | None = None,
                          seed: int = DEFAULT_SEED) -> DataFrame:
-    schema = read_table(spark, source_dir, "app_user").schema
-    out = gen.identity_columns(spark, n, seed)
+    users = read_table(spark, source_dir, "app_user")
+    schema = users.schema
+    out = gen.identity_columns(spark, _size(n, users, 1_000_000), seed)
     return out.select("id", F.col("user_name").cast(schema["user_name"].dataType),
                       "full_name", F.col("email").cast(schema["email"].dataType),
                       F.col("password_hash").cast(schema["password_hash"].dataType))
