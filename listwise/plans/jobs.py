@@ -115,28 +115,25 @@ def merge_batch_into_rollup(spark: SparkSession, table: str, batch: DataFrame,
     """Fold a batch of new todos into a stored corrected rollup, rewriting only touched days.
 
     The (user, date) groups the batch touches are recomputed over the stored
-    todos plus the batch; the new rows of the touched dates are checkpointed
-    and written with dynamic partition overwrite, so date partitions without
-    batch rows are never rewritten.
+    todos plus the batch; the new rows of the touched dates are rebalanced on
+    the date (a date too large for one writer is split), checkpointed and
+    written with dynamic partition overwrite, so date partitions without batch
+    rows are never rewritten.
     """
     touched = (rollup.dated_todos(batch, users).select("creator_id", "date").distinct())
     all_rows = rollup.dated_todos(todos.unionByName(batch), users)
     recomputed = rollup.rollup_dated(
         all_rows.join(touched, ["creator_id", "date"], "left_semi"), users, rollup.CORRECTED)
-    stored = spark.table(table)
-    touched_dates = touched.select("date").distinct()
-    kept = (stored.join(touched_dates, "date", "left_semi")
-            .join(touched.withColumnRenamed("creator_id", "user_id"), ["user_id", "date"],
-                  "left_anti"))
-    new_rows = (sinks.conform(kept.unionByName(recomputed.select(*kept.columns)), stored.schema)
-                .repartition("date").checkpoint(eager=True))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        new_rows.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.catalog.refreshTable(table)
+    with sinks.partition_rewrite(spark):
+        stored = spark.table(table)
+        touched_dates = touched.select("date").distinct()
+        kept = (stored.join(touched_dates, "date", "left_semi")
+                .join(touched.withColumnRenamed("creator_id", "user_id"), ["user_id", "date"],
+                      "left_anti"))
+        new_rows = (sinks.conform(kept.unionByName(recomputed.select(*kept.columns)),
+                                  stored.schema)
+                    .hint("rebalance", "date").checkpoint(eager=True))
+    sinks.overwrite_partitions(spark, table, new_rows)
 
 
 def append_todo_batch(spark: SparkSession, batch: DataFrame, table: str, users: DataFrame,

@@ -10,6 +10,8 @@ them is a retention decision for the operator.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +57,34 @@ def write_version(df: DataFrame, table_root: str) -> str:
     return path
 
 
+@contextmanager
+def partition_rewrite(spark: SparkSession) -> Iterator[None]:
+    """Session settings for reading and rewriting a date-partitioned table, restored after.
+
+    Overwrites replace only the partitions present in the written rows, and a
+    table with many partition folders is listed by at most one task per core
+    instead of one task per folder.
+    """
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic",
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism":
+                    str(spark.sparkContext.defaultParallelism)}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace the partitions of ``table`` that ``rows`` holds; others stay untouched."""
+    with partition_rewrite(spark):
+        rows.write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+
+
 def point_table_at(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)

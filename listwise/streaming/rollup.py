@@ -68,20 +68,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame,
                       keys: Sequence[str], partition_col: str) -> None:
     """Replace the rows of ``keys`` found in ``updates``, rewriting only touched partitions."""
-    stored = spark.table(table)
-    touched = updates.select(partition_col).distinct()
-    kept = _null_safe_join(_null_safe_join(stored, touched, (partition_col,), "left_semi"),
-                           updates.select(*keys), keys, "left_anti")
-    # One writer task per partition value keeps each rewritten partition to one file.
-    new_rows = (sinks.conform(kept.unionByName(updates.select(*kept.columns)), stored.schema)
-                .repartition(partition_col).checkpoint(eager=True))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        new_rows.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.catalog.refreshTable(table)
+    with sinks.partition_rewrite(spark):
+        stored = spark.table(table)
+        touched = updates.select(partition_col).distinct()
+        kept = _null_safe_join(_null_safe_join(stored, touched, (partition_col,), "left_semi"),
+                               updates.select(*keys), keys, "left_anti")
+        # Rebalancing on the partition column gives each rewritten partition one writer task
+        # and one file, except that adaptive execution splits a partition too large for one.
+        new_rows = (sinks.conform(kept.unionByName(updates.select(*kept.columns)), stored.schema)
+                    .hint("rebalance", partition_col).checkpoint(eager=True))
+    sinks.overwrite_partitions(spark, table, new_rows)
 
 
 def _list_day_totals(todos: DataFrame) -> DataFrame:
@@ -116,25 +112,30 @@ def start_daily_rollup(spark: SparkSession, input_dir: str, users: DataFrame, ro
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        upsert_partitions(session, list_day_table, batch, ("creator_id", "date", "list_id"), "date")
-        accounts = _account_keys(users)
-        touched_creators = batch.select("creator_id").distinct()
-        touched = (_with_day(batch.select("creator_id", "date").distinct(),
-                             accounts.join(touched_creators,
-                                           accounts["_uid"] == touched_creators["creator_id"],
-                                           "left_semi"))
-                   .select("creator_id", "day").distinct())
-        stored = (session.table(list_day_table)
-                  .join(touched_creators, "creator_id", "left_semi"))
-        resolved = _with_day(stored, accounts).join(touched, ["creator_id", "day"], "left_semi")
-        rows = (resolved.groupBy("creator_id", "day", "_uid", "_reg")
-                .agg(F.sum("todo_count").cast("int").alias("todo_count"),
-                     F.count_distinct("list_id").cast("int").alias("list_count"),
-                     F.sum("finished_count").cast("int").alias("finished_count"))
-                .select(F.coalesce("_uid", "creator_id").alias("user_id"),
-                        F.col("_reg").alias("registration_dt"), F.col("day").alias("date"),
-                        "todo_count", "list_count", "finished_count"))
-        upsert_partitions(session, rollup_table, rows, ("user_id", "date"), "date")
+        # The batch is used several times; stored once, the stateful aggregation runs once.
+        batch = batch.checkpoint(eager=True)
+        with sinks.partition_rewrite(session):
+            upsert_partitions(session, list_day_table, batch, ("creator_id", "date", "list_id"),
+                              "date")
+            accounts = _account_keys(users)
+            touched_creators = batch.select("creator_id").distinct()
+            touched = (_with_day(batch.select("creator_id", "date").distinct(),
+                                 accounts.join(touched_creators,
+                                               accounts["_uid"] == touched_creators["creator_id"],
+                                               "left_semi"))
+                       .select("creator_id", "day").distinct())
+            stored = (session.table(list_day_table)
+                      .join(touched_creators, "creator_id", "left_semi"))
+            resolved = _with_day(stored, accounts).join(touched, ["creator_id", "day"],
+                                                        "left_semi")
+            rows = (resolved.groupBy("creator_id", "day", "_uid", "_reg")
+                    .agg(F.sum("todo_count").cast("int").alias("todo_count"),
+                         F.count_distinct("list_id").cast("int").alias("list_count"),
+                         F.sum("finished_count").cast("int").alias("finished_count"))
+                    .select(F.coalesce("_uid", "creator_id").alias("user_id"),
+                            F.col("_reg").alias("registration_dt"), F.col("day").alias("date"),
+                            "todo_count", "list_count", "finished_count"))
+            upsert_partitions(session, rollup_table, rows, ("user_id", "date"), "date")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
@@ -182,11 +183,13 @@ def start_active_users_by_day(spark: SparkSession, input_dir: str, active_table:
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        upsert_partitions(session, user_day_table, batch, ("day", "creator_id"), "day")
-        touched = batch.select("day").distinct()
-        counts = (session.table(user_day_table).join(touched, "day", "left_semi")
-                  .groupBy("day").agg(F.count(F.lit(1)).alias("active_users")))
-        upsert_partitions(session, active_table, counts, ("day",), "day")
+        batch = batch.checkpoint(eager=True)
+        with sinks.partition_rewrite(session):
+            upsert_partitions(session, user_day_table, batch, ("day", "creator_id"), "day")
+            touched = batch.select("day").distinct()
+            counts = (session.table(user_day_table).join(touched, "day", "left_semi")
+                      .groupBy("day").agg(F.count(F.lit(1)).alias("active_users")))
+            upsert_partitions(session, active_table, counts, ("day",), "day")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
