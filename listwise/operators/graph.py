@@ -7,6 +7,12 @@ aggregations and joins over the edge list, and the number of rounds grows
 with the logarithm of the node count, not the graph's diameter. Every round's
 edges are checkpointed to the session's checkpoint folder, which keeps the
 lineage short and lets a round survive lost executors.
+
+The method makes its own hot keys: once a large component has converged, its
+smallest id is the centre of a star holding every edge of the component. The
+joins on a node therefore go through ``lookup``, which joins the edges of
+such hub nodes against a broadcast of their few rows instead of sending them
+all to one task.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listwise.operators.joins import lookup
+
 MAX_ROUNDS = 64
 
 
@@ -33,18 +41,20 @@ def _normalize(pairs: DataFrame) -> DataFrame:
 def large_star(edges: DataFrame) -> DataFrame:
     """Connect every neighbour larger than a node to the node's smallest neighbourhood id."""
     adj = _both_directions(edges)
-    smallest = adj.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("m"))
-    return _normalize(adj.where(F.col("nbr") > F.col("node"))
-                      .join(smallest, "node")
+    smallest = adj.groupBy(F.col("node").alias("_node")).agg(
+        F.least(F.min("nbr"), F.first("node")).alias("m"))
+    larger = adj.where(F.col("nbr") > F.col("node"))
+    return _normalize(lookup(larger, "node", smallest, "_node", "inner")
                       .select(F.col("nbr").alias("a"), F.col("m").alias("b")))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     adj = _both_directions(edges).where(F.col("nbr") < F.col("node"))
-    smallest = adj.groupBy("node").agg(F.min("nbr").alias("m"))
-    linked = adj.join(smallest, "node").select(F.col("nbr").alias("a"), F.col("m").alias("b"))
-    own = smallest.select(F.col("node").alias("a"), F.col("m").alias("b"))
+    smallest = adj.groupBy(F.col("node").alias("_node")).agg(F.min("nbr").alias("m"))
+    linked = (lookup(adj, "node", smallest, "_node", "inner")
+              .select(F.col("nbr").alias("a"), F.col("m").alias("b")))
+    own = smallest.select(F.col("_node").alias("a"), F.col("m").alias("b"))
     return _normalize(linked.unionByName(own))
 
 

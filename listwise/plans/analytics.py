@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from listwise.functions.dates import as_date, date_of, day_start, hours_between, week_start
 from listwise.operators.activity import active_days, created_between
 from listwise.operators.graph import connected_components
+from listwise.operators.joins import lookup
 
 
 def active_days_distribution(todos: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
@@ -117,12 +118,14 @@ def shared_list_groups(lists: DataFrame, todos: DataFrame) -> DataFrame:
               .select("creator_id", "list_id").distinct())
     owners = lists.where(F.col("creator_id").isNotNull()).select(
         F.col("id").alias("_lid"), F.col("creator_id").alias("_owner"))
-    links = (writes.join(owners, writes["list_id"] == owners["_lid"])
+    links = (lookup(writes, "list_id", owners, "_lid", "inner")
              .where(F.col("creator_id") != F.col("_owner"))
              .select(F.col("creator_id").alias("a"), F.col("_owner").alias("b")))
-    members = connected_components(links)
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (members.join(sizes, "component")
+    members = connected_components(links).checkpoint(eager=True)
+    # One group can hold most users, so its members are matched to its size by broadcast.
+    sizes = members.groupBy(F.col("component").alias("_group")).agg(
+        F.count(F.lit(1)).alias("group_size"))
+    return (lookup(members, "component", sizes, "_group", "inner")
             .select(F.col("node").alias("user_id"), F.col("component").alias("group_id"),
                     "group_size"))
 

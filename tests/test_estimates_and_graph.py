@@ -78,3 +78,16 @@ def test_components_match_union_find(spark, seed):
     got = {r.node: r.component for r in
            connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert got == {k: min(n for n, c in expected.items() if c == v) for k, v in expected.items()}
+
+
+def test_components_with_a_hub_holding_most_edges(spark):
+    # A hub with 2,000 spokes holds most edges from the first round on; a path and a
+    # separate pair hang off it, and the hub is not the smallest id of its component.
+    pairs = [(1000, leaf) for leaf in range(2000, 4000)]
+    pairs += [(3999, 5000)] + [(i, i + 1) for i in range(5000, 5040)] + [(5040, 7)]
+    pairs += [(8000, 8001), (8001, 8000)]
+    expected = _union_find(pairs)
+    got = {r.node: r.component for r in
+           connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert got == {k: min(n for n, c in expected.items() if c == v) for k, v in expected.items()}
+    assert set(got.values()) == {7, 8000}
