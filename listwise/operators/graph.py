@@ -12,7 +12,8 @@ The method makes its own hot keys: once a large component has converged, its
 smallest id is the centre of a star holding every edge of the component. The
 joins on a node therefore go through ``lookup``, which joins the edges of
 such hub nodes against a broadcast of their few rows instead of sending them
-all to one task.
+all to one task. The hub nodes are counted once per round, on the stored
+edges, and serve both steps of the round.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listwise.operators.joins import lookup
+from listwise.operators.joins import hot_keys, lookup
 
 MAX_ROUNDS = 64
 
@@ -38,21 +39,26 @@ def _normalize(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def large_star(edges: DataFrame) -> DataFrame:
+def hub_nodes(edges: DataFrame) -> list:
+    """Nodes holding at least ``HOT_SHARE`` of all edge ends; a bounded list."""
+    return hot_keys(_both_directions(edges), "node")
+
+
+def large_star(edges: DataFrame, hubs: list | None = None) -> DataFrame:
     """Connect every neighbour larger than a node to the node's smallest neighbourhood id."""
     adj = _both_directions(edges)
     smallest = adj.groupBy(F.col("node").alias("_node")).agg(
         F.least(F.min("nbr"), F.first("node")).alias("m"))
     larger = adj.where(F.col("nbr") > F.col("node"))
-    return _normalize(lookup(larger, "node", smallest, "_node", "inner")
+    return _normalize(lookup(larger, "node", smallest, "_node", "inner", hot=hubs)
                       .select(F.col("nbr").alias("a"), F.col("m").alias("b")))
 
 
-def small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, hubs: list | None = None) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     adj = _both_directions(edges).where(F.col("nbr") < F.col("node"))
     smallest = adj.groupBy(F.col("node").alias("_node")).agg(F.min("nbr").alias("m"))
-    linked = (lookup(adj, "node", smallest, "_node", "inner")
+    linked = (lookup(adj, "node", smallest, "_node", "inner", hot=hubs)
               .select(F.col("nbr").alias("a"), F.col("m").alias("b")))
     own = smallest.select(F.col("_node").alias("a"), F.col("m").alias("b"))
     return _normalize(linked.unionByName(own))
@@ -75,7 +81,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     edges = _normalize(pairs).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
-        edges = small_star(large_star(edges)).checkpoint(eager=True)
+        hubs = hub_nodes(edges)
+        edges = small_star(large_star(edges, hubs), hubs).checkpoint(eager=True)
         if _is_star_forest(edges):
             break
     else:
