@@ -69,9 +69,11 @@ def _is_star_forest(edges: DataFrame) -> bool:
     an edge) and a leaf (the larger end), and no leaf hangs on two centres."""
     centers = edges.select(F.col("a").alias("node")).distinct()
     leaves = edges.select(F.col("b").alias("node")).distinct()
-    if not centers.join(leaves, "node", "left_semi").isEmpty():
-        return False
-    return edges.groupBy("b").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").isEmpty()
+    center_and_leaf = centers.join(leaves, "node", "left_semi").select("node")
+    two_centers = (edges.groupBy(F.col("b").alias("node")).agg(F.count(F.lit(1)).alias("_n"))
+                   .where("_n > 1").select("node"))
+    # One query answers both questions; a single witness row is enough.
+    return center_and_leaf.unionByName(two_centers).isEmpty()
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
