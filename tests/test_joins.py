@@ -30,3 +30,26 @@ def test_lookup_equals_plain_join(tables, how):
     want = fact.join(dim, fact["k"] == dim["dk"], how)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.count() == want.count()
+
+
+def test_hot_keys_edge_cases(spark):
+    empty = spark.createDataFrame([], "k long")
+    assert hot_keys(empty, "k") == []
+    only_nulls = spark.createDataFrame([(None,), (None,)], "k long")
+    assert hot_keys(only_nulls, "k") == []
+    # 100 rows: key 7 holds exactly 10% (the threshold), key 8 one row less.
+    rows = [(7,)] * 10 + [(8,)] * 9 + [(1000 + i,) for i in range(81)]
+    assert hot_keys(spark.createDataFrame(rows, "k long"), "k", 0.1) == [7]
+    # Every key at the threshold: the list stays within 1 / share + 1 keys.
+    flat = spark.createDataFrame([(i,) for i in range(50)], "k long")
+    assert len(hot_keys(flat, "k", 0.25)) <= 5
+
+
+def test_lookup_with_any_given_key_list_equals_plain_join(tables):
+    fact, dim = tables
+    want = fact.join(dim, fact["k"] == dim["dk"], "left")
+    for hot in ([], [2], [1, 2, 999]):
+        got = lookup(fact, "k", dim, "dk", "left", hot_share=0.05, hot=hot)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    with pytest.raises(ValueError):
+        lookup(fact, "k", dim, "dk", "left", hot_share=0.5, hot=[1, 2, 3, 4])
