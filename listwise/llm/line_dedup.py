@@ -5,7 +5,7 @@ segment partition: a line is cut into ``t + 1`` segments, of which at least one
 survives ``t`` edits unchanged, near its old place. So each line is sent to a
 bucket for each of its own segments, and for each of its substrings that could
 be a segment of a line up to ``t`` characters shorter. Lines that meet in a
-bucket and have similar letter counts are verified by edit distance, computed
+bucket and have similar letter pairs are verified by edit distance, computed
 for many pairs at once with a bit for each diagonal of the band.
 """
 
@@ -28,7 +28,6 @@ from listwise.session import checkpoint_root
 MIN_CHARS = 24
 MAX_EDITS = 2
 SLICE = 2 << 20
-LANES = 8
 VERIFY_CELLS = 1 << 21
 
 
@@ -51,28 +50,35 @@ def _lines(texts: pa.Array, min_chars: int) -> Lines:
                  pc.utf8_length(names).to_numpy() >= min_chars)
 
 
+def _first_of_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each line is the first of its kind in its text."""
+    order = np.lexsort((hashes, owners))
+    new = (np.diff(owners[order], prepend=-1) != 0) | (np.diff(hashes[order], prepend=0) != 0)
+    first = np.zeros(len(order), bool)
+    first[order[new]] = True
+    return first
+
+
 def _line_rows(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """doc_id and hash of the distinct long lines of each text."""
     for batch in text_slices(batches, most=SLICE):
         lines = _lines(batch.column("text"), min_chars)
-        rows = np.unique(np.stack([lines.owner, lines.hashes])[:, lines.long], axis=1)
+        own = np.flatnonzero(_first_of_each(lines.owner, lines.hashes) & lines.long)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(rows[0])), pa.array(rows[1])],
+            [batch.column("doc_id").take(pa.array(lines.owner[own])), pa.array(lines.hashes[own])],
             names=["doc_id", "line"])
 
 
-def _letter_counts(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Eight counts of characters modulo 256, a byte each, in one number."""
-    packed = np.zeros((len(starts), LANES), np.uint8)
-    for lane in range(LANES):
-        sums = np.zeros(len(codes) + 1, np.uint8)
-        np.cumsum(codes % LANES == lane, dtype=np.uint8, out=sums[1:])
-        packed[:, lane] = sums[ends] - sums[starts]
-    return packed.view(np.int64)[:, 0]
+def _pair_parities(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A bit for each of 64 kinds of letter pairs: whether a line has an odd number of them."""
+    pairs = mix(codes[:-1].astype(np.uint64) << np.uint64(32) | codes[1:]) >> np.uint64(58)
+    running = np.zeros(len(codes) + 1, np.uint64)
+    np.bitwise_xor.accumulate(np.uint64(1) << pairs, out=running[1:-1])
+    return (running[np.maximum(ends - 1, starts)] ^ running[starts]).view(np.int64)
 
 
 def _segment_rows(batches: Iterable[pa.RecordBatch], min_chars: int, edits: int) -> Iterator[pa.RecordBatch]:
-    """A row (bucket, line, letters) for each segment and possible segment of each long line."""
+    """A row (bucket, line, parities) for each segment and possible segment of each long line."""
     seen = np.zeros(0, np.int64)
     for batch in text_slices(batches, most=SLICE):
         lines = _lines(batch.column("text"), min_chars)
@@ -87,7 +93,7 @@ def _segment_rows(batches: Iterable[pa.RecordBatch], min_chars: int, edits: int)
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         ends = np.cumsum(sizes)
         starts = ends - sizes
-        letters = _letter_counts(codes, starts, ends)
+        parities = _pair_parities(codes, starts, ends) if len(codes) else sizes
         hashes = RangeHashes(codes)
         for shorter in range(edits + 1):
             target = sizes - shorter
@@ -103,24 +109,25 @@ def _segment_rows(batches: Iterable[pa.RecordBatch], min_chars: int, edits: int)
                                  + (target[own] * (edits + 1) + k).astype(np.uint64))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bucket.view(np.int64)), pa.array(found[new][own]),
-                         pa.array(letters[own])], names=["bucket", "line", "letters"])
+                         pa.array(parities[own])], names=["bucket", "line", "parities"])
 
 
 def _candidates(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines that share a bucket and differ in few letters; rows come sorted."""
-    for buckets, lines, letters in whole_groups(batches):
+    """Pairs of lines that share a bucket and most letter pairs; rows come sorted.
+
+    An edit removes and adds up to two letter pairs each, and so changes up to four parities.
+    """
+    for buckets, lines, parities in whole_groups(batches):
         fresh = (np.diff(buckets, prepend=0) != 0) | (np.diff(lines, prepend=0) != 0)
         fresh[:1] = True
-        buckets, lines, letters = buckets[fresh], lines[fresh], letters[fresh]
-        counts = letters.view(np.int8).reshape(-1, LANES)
+        buckets, lines, parities = buckets[fresh], lines[fresh], parities[fresh].view(np.uint64)
         left = np.arange(len(buckets))
         for lag in range(1, len(buckets)):
-            left = left[left + lag < len(buckets)]
+            left = left[:np.searchsorted(left, len(buckets) - lag)]
             left = left[buckets[left] == buckets[left + lag]]
             if not len(left):
                 break
-            gaps = np.abs((counts[left] - counts[left + lag]).astype(np.int16)).sum(axis=1)
-            own = left[gaps <= 2 * edits]
+            own = left[np.bitwise_count(parities[left] ^ parities[left + lag]) <= 4 * edits]
             yield pa.RecordBatch.from_arrays([pa.array(lines[own]), pa.array(lines[own + lag])],
                                              names=["a", "b"])
 
@@ -193,7 +200,7 @@ def similar_lines(docs: DataFrame, owners: DataFrame, min_chars: int = MIN_CHARS
     """
     pairs = (docs.select("text")
              .mapInArrow(lambda b: _segment_rows(b, min_chars, max_edits),
-                         "bucket long, line long, letters long")
+                         "bucket long, line long, parities long")
              .repartition("bucket").sortWithinPartitions("bucket", "line")
              .mapInArrow(lambda b: _candidates(b, max_edits), "a long, b long")
              .distinct().checkpoint())
@@ -246,11 +253,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
             found = _lines(batch.column("text"), min_chars)
             repeats = batch.column("_repeats")
             sizes = pc.fill_null(pc.list_value_length(repeats), 0).to_numpy()
-            own = np.stack([np.repeat(np.arange(len(sizes)), sizes), repeats.flatten().to_numpy()])
-            both = np.concatenate([own, np.stack([found.owner, found.hashes])], axis=1)
-            _, first = np.unique(both, axis=1, return_index=True)
-            keep = ~found.long
-            keep[first[first >= own.shape[1]] - own.shape[1]] = True
+            listed = repeats.flatten().to_numpy()
+            owners = np.concatenate([np.repeat(np.arange(len(sizes)), sizes), found.owner])
+            first = _first_of_each(owners, np.concatenate([listed, found.hashes]))
+            keep = ~found.long | first[len(listed):]
             dropped = np.bincount(found.owner[~keep], minlength=len(sizes))
             bounds = np.concatenate([[0], np.cumsum(np.bincount(found.owner[keep], minlength=len(sizes)))])
             left = pc.binary_join(pa.ListArray.from_arrays(
