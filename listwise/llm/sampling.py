@@ -34,4 +34,5 @@ def fit_in_one_task(sample: DataFrame, order: str,
         yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
 
     one = sample.repartition(1).sortWithinPartitions(F.xxhash64(order), order)
-    return pickle.loads(one.mapInArrow(run, "model binary").first()["model"])
+    row = one.mapInArrow(run, "model binary").first()
+    return pickle.loads(row["model"]) if row else fit(iter([]))  # an empty table may have no task
