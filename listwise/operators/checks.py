@@ -227,8 +227,8 @@ def validation_report(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame
 
 
 def assert_valid(report: DataFrame) -> None:
-    """Fail the load when the report holds any violation (reads at most a few rows)."""
-    found = report.limit(20).collect()
+    """Fail the load when the report holds any violation (it has a row for each rule)."""
+    found = report.collect()
     if found:
         detail = ", ".join(f"{r['check_name']}:{r['rule']}={r['violations']}" for r in found)
         raise ValidationError(f"constraint violations: {detail}")

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from listwise.operators.joins import hot_keys, lookup
 
-MAX_ROUNDS = 64
-
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     """Each undirected edge {a, b} as the two rows (node, nbr)."""
@@ -82,13 +80,11 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     ``pairs`` has columns a and b; direction, repeats and self-loops do not matter.
     """
     edges = _normalize(pairs).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         hubs = hub_nodes(edges)
         edges = small_star(large_star(edges, hubs), hubs).checkpoint(eager=True)
         if _is_star_forest(edges):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     leaves = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
     centers = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     return leaves.unionByName(centers)

@@ -1,16 +1,9 @@
-"""Bounded-memory estimates: distinct users with two sketches, quantiles with a GK summary.
+"""Bounded-memory estimates: distinct users with a theta sketch, quantiles with a GK summary.
 
 Each aggregation buffer has a fixed size whatever the number of rows or
 distinct values, and partial buffers merge across tasks, so an estimate costs
-one pass and one small shuffle.
-
-Distinct counts combine two sketches built in the same pass. While the count
-is small, an Apache DataSketches HLL sketch still holds exact coupons (hash
-values), so its count is exact up to 26-bit hash collisions and a set union of
-coupons does not depend on merge order. Above ``SMALL_COUNT`` the HyperLogLog++
-registers of ``approx_count_distinct`` take over: they merge by taking maxima,
-so repeated rows and any partitioning give the same registers and therefore
-the same estimate.
+one pass and one small shuffle. Repeated rows and partitioning do not change a
+theta sketch: it keeps the smallest hashes of the values.
 """
 
 from __future__ import annotations
@@ -24,21 +17,15 @@ from pyspark.sql import functions as F
 from listwise.functions.dates import as_date, date_of
 from listwise.operators.activity import calendar, created_between
 
-# log2 of the DataSketches HLL slot count (2^14 slots, 16 KB per sketch).
-HLL_LG_K = 14
-# Below this the coupon count of the DataSketches sketch is used as is.
-SMALL_COUNT = 1_000
-# Relative standard deviation of the HyperLogLog++ registers (2^14 registers).
-HLLPP_RSD = 0.01
+# log2 of the entries of a theta sketch: exact below them, within about 1% above.
+SKETCH_LG_ENTRIES = 14
 # Rank accuracy of percentile_approx: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(column: str) -> F.Column:
-    """Estimated distinct non-NULL values of a column from two mergeable sketches."""
-    coupons = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K))
-    registers = F.approx_count_distinct(F.col(column), HLLPP_RSD)
-    return F.when(coupons < SMALL_COUNT, coupons).otherwise(registers)
+    """Estimated distinct non-NULL values of a column from a mergeable sketch."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(column), SKETCH_LG_ENTRIES))
 
 
 def approx_mau(todos: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:

@@ -143,8 +143,9 @@ def weekly_active_users(todos: DataFrame, as_of: dt.date) -> DataFrame:
              .distinct())
     counts = weeks.groupBy("week_start").agg(F.count(F.lit(1)).alias("_n"))
     bounds = counts.agg(F.min("week_start").alias("_first"))
-    calendar_weeks = bounds.select(F.explode(F.sequence(
-        F.col("_first"), F.date_sub(week_start(F.lit(t)), 7),
+    last = F.date_sub(week_start(F.lit(t)), 7)
+    calendar_weeks = bounds.where(F.col("_first") <= last).select(F.explode(F.sequence(
+        F.col("_first"), F.greatest("_first", last),
         F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     return (calendar_weeks.join(counts, "week_start", "left")
             .select("week_start", F.coalesce("_n", F.lit(0)).cast("bigint").alias("active_users")))

@@ -98,8 +98,13 @@ def refresh_warehouse(spark: SparkSession, users: DataFrame, todos: DataFrame, l
         dimension = rollup.user_dimension_corrected(todos, users)
     dim_path = sinks.write_version(sinks.conform(dimension, spark.table(dim).schema),
                                    _table_root(spark, dim))
+    previous = sinks.table_location(spark, agg)
     sinks.point_table_at(spark, agg, agg_path)
-    sinks.point_table_at(spark, dim, dim_path)
+    try:
+        sinks.point_table_at(spark, dim, dim_path)
+    except Exception:
+        sinks.point_table_at(spark, agg, previous)
+        raise
     return WarehouseTables(agg, dim)
 
 

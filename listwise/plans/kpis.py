@@ -185,7 +185,7 @@ def dashboard(users: DataFrame, lists: DataFrame, todos: DataFrame, as_of: dt.da
                .groupBy(F.col("creator_id").alias("user_id"), date_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("_n"))
                .checkpoint(eager=True))
-    n_todos = per_day.agg(F.sum("_n").alias("_todos"))
+    n_todos = per_day.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_todos"))
     days = per_day.where(F.col("user_id").isNotNull()).select("user_id", "day")
     per_user = with_previous_day(days).groupBy("user_id").agg(
         F.max("day").alias("_last"),

@@ -21,7 +21,7 @@ from listwise.operators import generate as gen
 from listwise.plans import analytics, churn, jobs, kpis
 from listwise.session import scratch_dir
 from listwise.sources import sinks
-from listwise.sources.tables import load_sources, read_table
+from listwise.sources.tables import load_sources, read_stored, read_table
 
 # Extract date of the application snapshot: its "today" is 2026-12-01 00:00.
 SNAPSHOT_DATE = dt.date(2026, 12, 1)
@@ -31,12 +31,6 @@ HISTORY_START = dt.date(2024, 1, 1)
 DEFAULT_SEED = 42
 
 
-def _size(n: int | None, mirrored: DataFrame, floor: int) -> int:
-    """A generator's row count: ``n`` when given, else the larger of ``floor`` and the number
-    of rows of the table it mirrors, so that a synthetic copy keeps pace with the real one."""
-    return n if n is not None else max(floor, mirrored.count())
-
-
 def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     src = load_sources(spark, source_dir)
     return {"app_user": src.users, "app_list": src.lists, "app_todo": src.todos}
@@ -331,14 +325,14 @@ def epoch_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
 def id_range(spark: SparkSession, source_dir: str, n: int | None = None,
              first_id: int = 1) -> DataFrame:
     todos = read_table(spark, source_dir, "app_todo")
-    return gen.id_range(spark, _size(n, todos, 1_000_000), first_id).select(
+    return gen.id_range(spark, 1_000_000 if n is None else n, first_id).select(
         F.col("id").cast(todos.schema["id"].dataType))
 
 
 def gen_users(spark: SparkSession, source_dir: str, n: int | None = None, first_id: int = 1,
               as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
     users = read_table(spark, source_dir, "app_user")
-    return sinks.conform(gen.users(spark, _size(n, users, 200_000), as_of, seed, first_id),
+    return sinks.conform(gen.users(spark, 200_000 if n is None else n, as_of, seed, first_id),
                          users.schema)
 
 
@@ -346,21 +340,21 @@ def gen_lists(spark: SparkSession, source_dir: str, n: int | None = None, first_
               seed: int = DEFAULT_SEED) -> DataFrame:
     users = read_table(spark, source_dir, "app_user")
     lists = read_table(spark, source_dir, "app_list")
-    return sinks.conform(gen.lists(users, _size(n, lists, 500_000), seed, first_id),
+    return sinks.conform(gen.lists(users, 500_000 if n is None else n, seed, first_id),
                          schemas.APP_LIST)
 
 
 def gen_todos(spark: SparkSession, source_dir: str, n: int | None = None, first_id: int = 1,
               seed: int = DEFAULT_SEED) -> DataFrame:
     src = load_sources(spark, source_dir)
-    return sinks.conform(gen.todos(src.users, src.lists, _size(n, src.todos, 2_000_000), seed,
+    return sinks.conform(gen.todos(src.users, src.lists, 2_000_000 if n is None else n, seed,
                                    first_id), schemas.APP_TODO)
 
 
 def gen_flat_users(spark: SparkSession, source_dir: str, n: int | None = None,
                    as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
     exported = read_table(spark, source_dir, "user_export")
-    return sinks.conform(gen.flat_users(spark, _size(n, exported, 100_000), as_of, seed),
+    return sinks.conform(gen.flat_users(spark, 100_000 if n is None else n, as_of, seed),
                          exported.schema)
 
 
@@ -368,29 +362,29 @@ def gen_flat_lists(spark: SparkSession, source_dir: str, n: int | None = None,
                    n_users: int | None = None, as_of: dt.date = SNAPSHOT_DATE,
                    seed: int = DEFAULT_SEED) -> DataFrame:
     exported = read_table(spark, source_dir, "list_export")
-    owners = _size(n_users, read_table(spark, source_dir, "user_export"), 50_000)
-    return sinks.conform(gen.flat_lists(spark, _size(n, exported, 100_000), owners, as_of, seed),
+    owners = 50_000 if n_users is None else n_users
+    return sinks.conform(gen.flat_lists(spark, 100_000 if n is None else n, owners, as_of, seed),
                          exported.schema)
 
 
 def gen_category(spark: SparkSession, source_dir: str, n: int | None = None,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     lists = read_table(spark, source_dir, "app_list")
-    return gen.category(spark, _size(n, lists, 700_000), seed, gen.LIST_TITLES).select(
+    return gen.category(spark, 700_000 if n is None else n, seed, gen.LIST_TITLES).select(
         "id", F.col("value").cast(lists.schema["title"].dataType))
 
 
 def gen_boolean(spark: SparkSession, source_dir: str, n: int | None = None, pct: float = 25,
                 seed: int = DEFAULT_SEED) -> DataFrame:
     todos = read_table(spark, source_dir, "app_todo")
-    return gen.boolean(spark, _size(n, todos, 1_000_000), pct, seed).select(
+    return gen.boolean(spark, 1_000_000 if n is None else n, pct, seed).select(
         "id", F.col("value").cast(todos.schema["is_finished"].dataType))
 
 
 def gen_foreign_key(spark: SparkSession, source_dir: str, n: int | None = None, lo: int = 1,
                     hi: int = 1_000, seed: int = DEFAULT_SEED) -> DataFrame:
     todos = read_table(spark, source_dir, "app_todo")
-    return gen.foreign_key(spark, _size(n, todos, 1_000_000), lo, hi, seed).select(
+    return gen.foreign_key(spark, 1_000_000 if n is None else n, lo, hi, seed).select(
         "id", F.col("value").cast(todos.schema["creator_id"].dataType))
 
 
@@ -403,7 +397,7 @@ def gen_identity_columns(spark: SparkSession, source_dir: str, n: int | None = N
                          seed: int = DEFAULT_SEED) -> DataFrame:
     users = read_table(spark, source_dir, "app_user")
     schema = users.schema
-    out = gen.identity_columns(spark, _size(n, users, 1_000_000), seed)
+    out = gen.identity_columns(spark, 1_000_000 if n is None else n, seed)
     return out.select("id", F.col("user_name").cast(schema["user_name"].dataType),
                       "full_name", F.col("email").cast(schema["email"].dataType),
                       F.col("password_hash").cast(schema["password_hash"].dataType))
@@ -412,12 +406,13 @@ def gen_identity_columns(spark: SparkSession, source_dir: str, n: int | None = N
 # Jobs that write tables; each run stages its tables under the session's checkpoint folder.
 
 def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    users = read_table(spark, source_dir, "app_user")
+    users = read_stored(spark, source_dir, "app_user")
     return jobs.create_warehouse(spark, scratch_dir(spark, "dwh"), "dwh", users)
 
 
 def create_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.create_source_tables(spark, scratch_dir(spark, "app"), _tables(spark, source_dir))
+    tables = {name: read_stored(spark, source_dir, name) for name in ("app_user", "app_list", "app_todo")}
+    return jobs.create_source_tables(spark, scratch_dir(spark, "app"), tables)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

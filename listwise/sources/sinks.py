@@ -15,7 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def _ddl(schema: StructType) -> str:
@@ -90,6 +90,11 @@ def point_table_at(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def replace_table(spark: SparkSession, table: str, df: DataFrame, table_root: str) -> str:
     """Replace a table's contents with ``df`` all at once.
 
@@ -101,25 +106,33 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, table_root: st
     return path
 
 
-# Marker written for NULL, so that NULL and the empty string stay distinct in CSV.
+# Marker written for NULL, so that NULL and the empty string stay distinct in CSV. A text that
+# looks like it, an N behind backslashes, is written with one backslash more.
 CSV_NULL = "\\N"
 
 
+def _with_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row. Quotes are doubled, so commas, quotes, backslashes and line
     breaks inside values survive; NULL is written as \\N and the empty string as ""."""
-    (df.write.mode("errorifexists")
+    (_with_texts(df, r"\A(\\+N)\z", r"\\$1").write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", CSV_NULL).option("emptyValue", '""')
      .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .option("header", True).option("quote", '"').option("escape", '"')
             .option("nullValue", CSV_NULL).option("emptyValue", "")
             .option("multiLine", True).option("mode", "FAILFAST")
             .csv(path))
+    return _with_texts(rows, r"\A\\(\\+N)\z", "$1")
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100,

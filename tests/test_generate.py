@@ -106,13 +106,9 @@ def test_export_records(spark):
     assert lists[0] == 1 and lists[1] == 500 and abs(lists[2] - 250.5) / 250.5 < 0.01
 
 
-def test_generator_size_keeps_pace_with_the_mirrored_table(spark, data_dir):
+def test_generator_size_does_not_follow_the_mirrored_table(spark, tmp_path):
     from listwise.plans import queries
-    from listwise.sources.tables import read_table
-
-    source = f"{data_dir}/sf0.001"
-    users = read_table(spark, source, "app_user").count()
-    assert queries._size(None, read_table(spark, source, "app_user"), 1) == users
-    assert queries._size(None, read_table(spark, source, "app_user"), users + 5) == users + 5
-    assert queries._size(17, read_table(spark, source, "app_user"), 10**9) == 17
-    assert queries.gen_users(spark, source, n=37).count() == 37
+
+    spark.range(200_005).select("id").write.parquet(f"{tmp_path}/app_user.parquet")
+    assert queries.gen_users(spark, str(tmp_path)).count() == 200_000
+    assert queries.gen_users(spark, str(tmp_path), n=37).count() == 37

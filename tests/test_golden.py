@@ -121,3 +121,12 @@ def test_spells_split_on_gaps_over_30_days(tables):
     late_starts = [r for r in got if r[1] >= D(2024, 1, 31) and r[1] != min(
         x[1] for x in got if x[0] == r[0])]
     assert len(late_starts) == kpis.returned_users(todos, GOLDEN_AS_OF).first().returned_users
+
+
+def test_dashboard_and_weeks_without_enough_history(tables):
+    users, lists, todos = tables
+    first_day = dt.date(2024, 1, 24)
+    row = kpis.dashboard(users, lists, todos, first_day).first()
+    assert row.avg_todos_per_user == kpis.avg_todos_per_user(
+        users, todos, first_day).first().avg_todos_per_user == 0
+    assert analytics.weekly_active_users(todos, dt.date(2024, 1, 26)).count() == 0

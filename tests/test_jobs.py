@@ -44,6 +44,24 @@ def test_refresh_is_repeatable_and_keeps_old_contents_on_failure(spark, scratch)
     assert _rows(spark.table(tables.rollup)) == first_agg
 
 
+def test_refresh_switches_both_tables_or_none(spark, scratch, monkeypatch):
+    users, _, todos = frames(spark)
+    ns = _ns()
+    tables = jobs.refresh_warehouse(spark, users, todos, scratch, rollup.AS_WRITTEN, ns)
+    before = _rows(spark.table(tables.rollup))
+    switch = sinks.point_table_at
+
+    def failing(session, table, path):
+        if table == tables.dimension:
+            raise OSError("catalog is away")
+        switch(session, table, path)
+
+    monkeypatch.setattr(sinks, "point_table_at", failing)
+    with pytest.raises(OSError):
+        jobs.refresh_warehouse(spark, users, todos.where("id < 5"), scratch, rollup.AS_WRITTEN, ns)
+    assert _rows(spark.table(tables.rollup)) == before
+
+
 def test_corrected_refresh_has_every_account(spark, scratch):
     users, _, todos = frames(spark)
     tables = jobs.refresh_warehouse(spark, users, todos, scratch, rollup.CORRECTED, _ns())
@@ -105,7 +123,8 @@ def test_csv_round_trip_keeps_awkward_strings(spark, scratch):
     # made-up export rows with commas, quotes, backslashes and a line break
     rows = [(1, 'Ann "Nan" Lee', "a,b@example.org", '\\"x,y\'', 10, 5, True),
             (2, "Bo\nLine", "bo@example.org", "p\\\\q", 1, 2, False),
-            (3, "", None, ",", 0, 0, False)]
+            (3, "", None, ",", 0, 0, False),
+            (4, "  spaces\t", "\\N", "\\\\N", 0, 0, False)]
     export = spark.createDataFrame(rows, schemas.USER_EXPORT)
     sinks.write_csv(export, f"{scratch}/users")
     back = sinks.read_csv(spark, f"{scratch}/users", schemas.USER_EXPORT)
