@@ -82,7 +82,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = _normalize(pairs).checkpoint(eager=True)
     while True:
         hubs = hub_nodes(edges)
-        edges = small_star(large_star(edges, hubs), hubs).checkpoint(eager=True)
+        # Small-star reads its edges several times; stored, large-star runs once.
+        edges = large_star(edges, hubs).checkpoint(eager=True)
+        edges = small_star(edges, hubs).checkpoint(eager=True)
         if _is_star_forest(edges):
             break
     leaves = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
