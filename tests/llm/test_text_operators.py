@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from listwise.llm.decontamination import drop_leaked, find_leaks
 from listwise.llm.language_id import predict_languages
 from listwise.llm.language_model import score_documents
-from listwise.llm.licenses import NOTICES, scan_licenses
+from listwise.llm.licenses import NOTICES, TEXTS, license_templates, scan_licenses
 from listwise.llm.line_dedup import dedup_lines, within_edits
 from listwise.llm.packing import pack_documents
 from listwise.llm.quality import drop_low_quality, quality_scores
@@ -191,6 +191,33 @@ def test_licenses_come_from_the_nearest_folder(spark):
         "a/own.txt": ("Apache-2.0", "a/own.txt"), "z.txt": (None, None), None: (None, None)}
 
 
+def test_license_texts_headers_and_tags_are_found(spark):
+    # Made-up source files around the usual headers.
+    apache = ("# Copyright 2020 Some One\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n"
+              "# you may not use this file except in compliance with the License.\n"
+              "# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\nimport os\n")
+    gpl = ("/* This program is free software: you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n"
+           " * (at your option) any later version. */\nint main() { return 0; }\n")
+    mpl = ("// This Source Code Form is subject to the terms of the Mozilla Public\n"
+           "// License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+           "// file, You can obtain one at https://mozilla.org/MPL/2.0/.\nlet x = 1;\n")
+    bsd = "/*\n" + (TEXTS / "BSD-2-Clause.txt").read_text() + "*/\n" + "int unrelated_name = other_value;\n" * 3
+    rows = {"h/a.py": (apache, "Apache-2.0"), "h/g.c": (gpl, "GPL-3.0"), "h/m.js": (mpl, "MPL-2.0"),
+            "h/b.c": (bsd, "BSD-2-Clause"), "h/s.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+            "h/i.c": ("// SPDX-License-Identifier: ISC\nint x;", "ISC"), "h/t.txt": ("MIT License", "MIT"),
+            "h/u.txt": ("MIT", None), "h/v.txt": ("We read the license of this car.", None)}
+    for path in TEXTS.glob("*.txt"):
+        rows[f"{path.stem}/LICENSE"] = (path.read_text(), path.stem)
+        rows[f"{path.stem}/src/x.txt"] = ("Plain words.", path.stem)
+    rows["body/LICENSE"] = ((TEXTS / "MIT.txt").read_text().split("\n", 2)[2], "MIT")
+    files = spark.createDataFrame([(p, t) for p, (t, _) in rows.items()], "path string, text string")
+    templates = spark.createDataFrame(license_templates(), "license string, text string")
+    found = {r["path"]: r["license"] for r in scan_licenses(files, templates).collect()}
+    assert found == {p: name for p, (_, name) in rows.items()}
+
+
 @pytest.mark.parametrize("run", [
     lambda d, b: pack_documents(d, tokenizer_file(VOCABULARY)), lambda d, b: near_duplicates(d),
     lambda d, b: dedup_lines(d), lambda d, b: find_leaks(d, b),
