@@ -1,6 +1,6 @@
 """Removes lines that repeat across documents, exactly or within a few edits.
 
-Equal lines are found by their hash. Lines within ``t`` edits are found by a
+Equal lines of any length are found by their hash. Long lines within ``t`` edits are found by a
 segment partition: a line is cut into ``t + 1`` segments, of which at least one
 survives ``t`` edits unchanged, near its old place. So each line is sent to a
 bucket for each of its own segments, and for each of its substrings that could
@@ -38,6 +38,7 @@ class Lines(NamedTuple):
     names: pa.Array
     owner: np.ndarray
     hashes: np.ndarray
+    filled: np.ndarray
     long: np.ndarray
 
 
@@ -46,8 +47,9 @@ def _lines(texts: pa.Array, min_chars: int) -> Lines:
     whole = lists.flatten()
     names = pc.utf8_trim_whitespace(whole)
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
-    return Lines(whole, names, owner, hash_strings(names).view(np.int64),
-                 pc.utf8_length(names).to_numpy() >= min_chars)
+    sizes = pc.utf8_length(names).to_numpy()
+    return Lines(whole, names, owner, hash_strings(names).view(np.int64), sizes > 0,
+                 sizes >= max(min_chars, 1))
 
 
 def _first_of_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -60,10 +62,10 @@ def _first_of_each(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _line_rows(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    """doc_id and hash of the distinct long lines of each text."""
+    """doc_id and hash of the distinct lines of each text but blank ones."""
     for batch in text_slices(batches, most=SLICE):
         lines = _lines(batch.column("text"), min_chars)
-        own = np.flatnonzero(_first_of_each(lines.owner, lines.hashes) & lines.long)
+        own = np.flatnonzero(_first_of_each(lines.owner, lines.hashes) & lines.filled)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(lines.owner[own])), pa.array(lines.hashes[own])],
             names=["doc_id", "line"])
@@ -224,8 +226,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
 
     Of equal lines the one in the document with the smallest doc_id stays, at
     its first place. Of two lines up to ``max_edits`` edits apart the one whose
-    first document has the smaller doc_id stays. Lines under ``min_chars``
-    characters are left alone: short lines repeat by nature. All other columns
+    first document has the smaller doc_id stays; lines under ``min_chars``
+    characters are only compared for equality, as a few edits make other words
+    of them. Blank lines stay. All other columns
     and the texts without a repeated line stay as they are; a null text stays
     null. Rows with a null doc_id lose only what repeats within them.
     """
@@ -256,7 +259,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
             listed = repeats.flatten().to_numpy()
             owners = np.concatenate([np.repeat(np.arange(len(sizes)), sizes), found.owner])
             first = _first_of_each(owners, np.concatenate([listed, found.hashes]))
-            keep = ~found.long | first[len(listed):]
+            keep = ~found.filled | first[len(listed):]
             dropped = np.bincount(found.owner[~keep], minlength=len(sizes))
             bounds = np.concatenate([[0], np.cumsum(np.bincount(found.owner[keep], minlength=len(sizes)))])
             left = pc.binary_join(pa.ListArray.from_arrays(

@@ -130,13 +130,14 @@ def test_edit_distance_and_line_join_match_brute_force(spark):
                        for i, t in enumerate(lines)}
 
 
-def test_line_dedup_keeps_short_lines_and_other_columns(spark):
+def test_line_dedup_drops_short_repeats_and_keeps_blank_lines_and_other_columns(spark):
     line = "This made-up line repeats in several texts."
-    docs = made_docs(spark, [f"{line}\nshort\nshort", f"own text\n{line}", f"{line}\n{line}", None, ""])
+    docs = made_docs(spark, [f"{line}\nshort\n\nshort", f"own text\n\n \n{line}\n short", f"{line}\n{line}\nshore",
+                             None, ""])
     result = dedup_lines(docs)
     assert result.columns == [*docs.columns, "dropped_lines"]
     assert {r["doc_id"]: r["text"] for r in result.collect()} == {
-        0: f"{line}\nshort\nshort", 1: "own text", 2: "", 3: None, 4: ""}
+        0: f"{line}\nshort\n", 1: "own text\n\n ", 2: "shore", 3: None, 4: ""}
 
 
 def test_leaks_with_changed_slots(spark):
