@@ -4,8 +4,8 @@ Numbers, names and units become typed placeholders, so a question and its
 re-parameterised copies share one template. Windows of eight template tokens
 are hashed and joined between documents and benchmark items. Where enough
 windows match in a row, the placeholders' own values are compared: in a
-re-parameterised copy each value of the item stands for one value of the
-document and back.
+re-parameterised copy most values of the item stand for one value of the
+document and back. Where the plain words alone match long enough, any values do.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from listwise.session import checkpoint_root
 
 WINDOW = 8  # tokens; a power of two
 MATCHED_WINDOWS = 6  # in one alignment: 13 tokens
+PLAIN_WORDS = WINDOW + MATCHED_WINDOWS - 1  # so many equal words need no agreement of values
 UNITS = ("mm cm m km in ft mi g kg t lb oz ml l s min h hr hrs ms kb mb gb w kw v hz mph kmh "
          "meter meters metre metres kilometer kilometers kilometre kilometres centimeters mile "
          "miles inch inches foot feet yard yards gram grams kilogram kilograms pound pounds ounce "
@@ -71,11 +72,15 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
             .where(F.col("_place") <= F.col("_size") - WINDOW).drop("_size"))
 
 
-def _one_to_one(pairs: Column) -> Column:
-    """Whether each value on either side of the pairs (own, other) has one partner."""
+def _mostly_one_to_one(pairs: Column) -> Column:
+    """Whether over half of the distinct pairs (own, other) are left once each value has one partner.
+
+    One pair is taken away for each further partner of a value on either side.
+    """
     count = F.size(F.array_distinct(pairs))
-    return ((count == F.size(F.array_distinct(F.transform(pairs, lambda p: p["own"]))))
-            & (count == F.size(F.array_distinct(F.transform(pairs, lambda p: p["other"])))))
+    partners = (F.size(F.array_distinct(F.transform(pairs, lambda p: p["own"])))
+                + F.size(F.array_distinct(F.transform(pairs, lambda p: p["other"]))))
+    return (count == 0) | (2 * (2 * count - partners) < count)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -120,9 +125,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             ((F.get("_own_codes", i) == F.get("_item_codes", i))
              & F.get("_own_codes", i).between(NUMBER, UNIT)).alias("slot"))),
         lambda pair: pair["slot"])
-    return (both.withColumn("_slots", slots)
+    plain = F.size(F.filter(F.zip_with("_own_codes", "_item_codes", lambda own, other: (own == other)
+                                       & ~own.between(NUMBER, UNIT)), lambda same: same))
+    return (both.withColumn("_slots", slots).withColumn("_plain", plain)
             .groupBy("doc_id", "item_id")
-            .agg(F.max(F.when(_one_to_one(F.col("_slots")), F.struct(
+            .agg(F.max(F.when(_mostly_one_to_one(F.col("_slots")) | (F.col("_plain") >= PLAIN_WORDS), F.struct(
                 F.col("_length").alias("tokens"), (-F.col("_first")).alias("first"),
                 F.size("_slots").alias("slots"),
                 F.size(F.filter("_slots", lambda p: p["own"] != p["other"])).alias("changed"))))

@@ -143,13 +143,15 @@ def test_line_dedup_drops_short_repeats_and_keeps_blank_lines_and_other_columns(
 def test_leaks_with_changed_slots(spark):
     item = "Today Anna has 3 apples and gives Bob 2 kg of them while Anna keeps 3 for later in the week"
     same = "Ask: today Maria has 7 apples and gives Tom 5 lb of them while Maria keeps 7 for later in the week."
-    texts = [same, same.replace("keeps 7", "keeps 8"), f"Before. {item} after", *ODD]
-    benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (None, item), (3, "too short")],
+    robe = "A robe takes 2 bolts of blue fiber and half that much white fiber. How many bolts does it take to make 2 robes?"
+    texts = [same, same.replace("keeps 7", "keeps 8"), f"Before. {item} after", robe.replace("2 robes", "5 robes"), *ODD]
+    benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (None, item), (3, "too short"),
+                                       (4, robe)],
                                       "item_id long, text string")
     docs = made_docs(spark, texts)
     found = {(r["doc_id"], r["item_id"]): r["changed"] > 0 for r in find_leaks(docs, benchmark).collect()}
-    assert found == {(0, 1): True, (2, 1): False}
-    assert drop_leaked(docs, benchmark).count() == len(texts) - 2
+    assert found == {(0, 1): True, (1, 1): True, (2, 1): False, (3, 4): True}
+    assert drop_leaked(docs, benchmark).count() == len(texts) - 4
 
 
 def test_classifiers_learn_on_small_rows_and_take_odd_ones(spark):
