@@ -30,10 +30,15 @@ NUMBER, NAME, UNIT = 1, 2, 3
 
 
 def _tokens(text: Column) -> Column:
-    """Lower-cased words and numbers; a capitalised word inside a sentence keeps a name mark."""
+    """Lower-cased words and numbers, these with their points and commas.
+
+    A capitalised word inside a sentence keeps a name mark; a run of them is one token.
+    """
     clean = F.coalesce(text.cast("string"), F.lit(""))
     named = F.regexp_replace(clean, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME_MARK)
-    parts = F.split(F.lower(named), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME_MARK}]+|(?<=\d)(?=\p{{L}})")
+    named = F.regexp_replace(named, rf"({NAME_MARK}[\p{{L}}\p{{M}}]+) (?={NAME_MARK})", "$1")
+    parts = F.split(F.lower(named), rf"(?:[^\p{{L}}\p{{M}}\p{{N}}{NAME_MARK}.,]++|(?<!\d)[.,]|[.,](?!\d))++"
+                                    r"|(?<=\d)(?=\p{L})")
     return F.filter(parts, lambda t: t != "")
 
 

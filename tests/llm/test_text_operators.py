@@ -154,6 +154,16 @@ def test_leaks_with_changed_slots(spark):
     assert drop_leaked(docs, benchmark).count() == len(texts) - 4
 
 
+def test_leaks_with_values_of_another_form(spark):
+    train = "A train travels 120 km in 2 hours and then 80 km in 1 hour. What is its average speed?"
+    gift = "On Monday the teacher Anna gives 4 pens to Bob and then 3 more to Carl before lunch."
+    texts = [train.replace("120", "1,200").replace("2 hours", "2.5 hours").replace("80", "95.5"),
+             gift.replace("Anna", "Maria Lopez").replace("Bob", "Jean Luc Petit"), "." * 30_000 + " , " * 30_000]
+    benchmark = spark.createDataFrame([(1, train), (2, gift)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(made_docs(spark, texts), benchmark).collect()}
+    assert found == {(0, 1), (1, 2)}
+
+
 def test_classifiers_learn_on_small_rows_and_take_odd_ones(spark):
     draw = random.Random(4)
     words = {"en": "the of and with house", "de": "der und nicht haus schön", "fr": "le et une maison être"}
