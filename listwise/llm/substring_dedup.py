@@ -1,11 +1,14 @@
 """Removes passages that earlier text already holds, found by windows of consecutive words.
 
 A count-min sketch first estimates how often each window occurs: two rows of
-cells, each counting 0, 1 or "more". Every task fills a sketch of its own, and
-the merged one never counts too few. So only windows that it calls repeated
-are grouped exactly, by a 96-bit hash, and none that repeats is lost. The
-sketch is bounded; over a corpus that fills it, more windows are grouped than
-need be, with the same result.
+cells, each counting 0, 1 or "more". What is counted is the window's anchor,
+the word sequence of half its length with the least hash: equal windows have
+equal anchors, and neighbouring windows mostly share one, which makes the
+sketch several times smaller. Every task fills a sketch of its own, and the
+merged one never counts too few. So only windows that it calls repeated are
+grouped exactly, by a 96-bit hash, and none that repeats is lost. The sketch is
+bounded; over a corpus that fills it, more windows are grouped than need be,
+with the same result.
 """
 
 from __future__ import annotations
@@ -31,16 +34,30 @@ WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 class Windows(NamedTuple):
-    """The words of some texts, as byte ranges of ``data``, and all windows that lie in one text."""
+    """The words of some texts, as byte ranges of ``data``, and all windows that lie in one text.
+
+    ``anchors`` has the hash of each window's anchor, ``counted`` that of each
+    place in the texts that is some window's anchor.
+    """
 
     data: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     owner: np.ndarray
+    words: np.ndarray
     first: np.ndarray
-    hashes: np.ndarray
-    checks: np.ndarray
+    anchors: np.ndarray
+    counted: np.ndarray
+
+
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or largest (``best``) of each run of ``width`` values."""
+    span = 1
+    while 2 * span <= width:
+        values, span = best(values[:-span], values[span:]), 2 * span
+    rest = width - span
+    return best(values[:-rest], values[rest:]) if rest else values
 
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -66,11 +83,19 @@ def _windows(texts: pa.Array, size: int) -> Windows:
     ends = np.flatnonzero(filled & (cut[1:] | ~np.concatenate([filled[1:], [False]]))) + 1
     owner = np.searchsorted(bounds, starts, side="right") - 1
     words = _word_hashes(data, starts, ends)
-    first = np.arange(max(0, len(words) - size + 1))
-    first = first[owner[first] == owner[first + size - 1]]
-    hashes = RangeHashes(words).of(first, first + size)
-    checks = RangeHashes(mix(words + np.uint64(1))).of(first, first + size) >> np.uint64(32)
-    return Windows(data, bounds, starts, ends, owner, first, hashes, checks.astype(np.uint32))
+    if len(words) < size:
+        none = np.zeros(0, np.uint64)
+        return Windows(data, bounds, starts, ends, owner, words, none.astype(np.int64), none, none)
+    span = (size + 1) // 2
+    places = np.arange(len(words) - span + 1)
+    sequences = RangeHashes(words).of(places, places + span)
+    least = _sliding(np.minimum, sequences, size - span + 1)
+    inside = owner[:len(least)] == owner[size - 1:]
+    # A place is an anchor if a window around it has no smaller hash.
+    around = np.pad(np.where(inside, least, 0), size - span)
+    counted = sequences[_sliding(np.maximum, around, size - span + 1) == sequences]
+    first = np.flatnonzero(inside)
+    return Windows(data, bounds, starts, ends, owner, words, first, least[first], counted)
 
 
 def _cells(hashes: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -96,7 +121,7 @@ def _count(batches: Iterable[pa.RecordBatch], size: int, width: int) -> Iterator
     """One task's sketch: blocks of the cells that counted once at least, and more than once."""
     once, more = np.zeros(width // 4, np.uint8), np.zeros(width // 4, np.uint8)
     for batch in text_slices(batches, most=SLICE):
-        for cells in _cells(_windows(batch.column("text"), size).hashes, width):
+        for cells in _cells(_windows(batch.column("text"), size).counted, width):
             cells.sort()
             new = np.diff(cells, prepend=-1) != 0
             again = cells[~new]
@@ -151,17 +176,21 @@ def repeated_cells(docs: DataFrame, size: int, width: int) -> np.ndarray:
 
 def _repeated(windows: Windows, bits: np.ndarray) -> np.ndarray:
     """Indexes of the windows that the sketch calls repeated."""
-    first, second = _cells(windows.hashes, len(bits) * 4)
+    first, second = _cells(windows.anchors, len(bits) * 4)
     found = np.flatnonzero(_holds(bits, first))
     return found[_holds(bits, second[found])]
 
 
+def _window_hashes(words: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    return RangeHashes(words).of(first, first + size).view(np.int64)
+
+
 def _covered(windows: Windows, found: np.ndarray, kept: pa.Array, size: int) -> np.ndarray:
     """Whether each word lies in a window that also starts earlier.
 
     ``kept`` lists for each text the hashes of the windows that no earlier text holds.
     """
-    hashes = windows.hashes[found].view(np.int64)
+    hashes = _window_hashes(windows.words, windows.first[found], size)
     owner = windows.owner[windows.first[found]]
     own = np.repeat(np.arange(len(kept)), pc.fill_null(pc.list_value_length(kept), 0).to_numpy())
     owners = np.concatenate([own, owner])
@@ -195,19 +224,20 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     known = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
              .where("doc_id is not null and text is not null"))
     octets = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # About six cells for each word, so that few windows share both cells with others.
-    width = min(max(1 << octets.bit_length(), 1 << 12), most_cells) // 2
+    # Several cells for each anchor, so that few share both of theirs with others.
+    width = min(max(1 << (octets // 4).bit_length(), 1 << 12), most_cells) // 2
     sketch = spark.sparkContext.broadcast(repeated_cells(known, window_words, width))
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, most=SLICE):
             windows = _windows(batch.column("text"), window_words)
-            found = _repeated(windows, sketch.value)
+            first = windows.first[_repeated(windows, sketch.value)]
+            check = _window_hashes(mix(windows.words + np.uint64(1)), first, window_words) >> 32
             yield pa.RecordBatch.from_arrays(
-                [pa.array(windows.hashes[found].view(np.int64)),
-                 pa.array(windows.checks[found].view(np.int32)),
-                 batch.column("doc_id").take(pa.array(windows.owner[windows.first[found]]))],
+                [pa.array(_window_hashes(windows.words, first, window_words)),
+                 pa.array(check.astype(np.int32)),
+                 batch.column("doc_id").take(pa.array(windows.owner[first]))],
                 names=["window", "check", "doc_id"])
 
     kept = (known.mapInArrow(candidates, f"window long, check int, doc_id {key}")
