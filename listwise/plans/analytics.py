@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwise.functions.dates import as_date, date_of, day_start, hours_between, week_start
+from listwise.functions.texts import normalized
 from listwise.operators.activity import active_days, created_between
+from listwise.operators.generate import TODO_NAMES
 from listwise.operators.graph import connected_components
 from listwise.operators.joins import lookup
 
@@ -30,6 +32,34 @@ def time_to_first_todo(users: DataFrame, todos: DataFrame) -> DataFrame:
                     .cast("int").alias("days_to_first_todo")))
 
 
+def onboarding_funnel(users: DataFrame, lists: DataFrame, todos: DataFrame) -> DataFrame:
+    """Per registration month, how many accounts took each step after all steps before it.
+
+    The steps are to register, to make a list, to write a todo (in any list)
+    and to have one finished. Lists and todos are reduced to a row for each
+    creator before the join. Accounts without a registration time don't count.
+    """
+    makers = lists.select(F.col("creator_id").alias("_maker")).distinct()
+    writers = todos.groupBy(F.col("creator_id").alias("_writer")).agg(
+        F.coalesce(F.bool_or("is_finished"), F.lit(False)).alias("_finished"))
+    made, wrote = F.col("_maker").isNotNull(), F.col("_writer").isNotNull()
+    return (users.where("registration_dt is not null")
+            .join(makers, F.col("id") == F.col("_maker"), "left")
+            .join(writers, F.col("id") == F.col("_writer"), "left")
+            .groupBy(F.trunc("registration_dt", "month").alias("month"))
+            .agg(F.count("*").alias("registered"), F.count_if(made).alias("made_list"),
+                 F.count_if(made & wrote).alias("wrote_todo"),
+                 F.count_if(made & wrote & F.col("_finished")).alias("finished_todo")))
+
+
+def description_normalized_series(todos: DataFrame) -> DataFrame:
+    """Todos per creation day and stock name, however it was typed; all other texts are "Other"."""
+    typed = normalized(F.col("description"))
+    name = F.coalesce(*(F.when(typed == name.lower(), F.lit(name)) for name in TODO_NAMES), F.lit("Other"))
+    return (todos.groupBy(date_of("created_at").alias("day"), name.alias("task_name"))
+            .agg(F.count("*").alias("todo_count")))
+
+
 def completion_by_list_title(lists: DataFrame, todos: DataFrame) -> DataFrame:
     """Finished share of todos grouped by their list's exact title.
 

@@ -18,7 +18,7 @@ from listwise import schemas
 from listwise.functions import dates
 from listwise.operators import activity, checks, rollup, sketches
 from listwise.operators import generate as gen
-from listwise.plans import analytics, churn, jobs, kpis
+from listwise.plans import accounts, analytics, churn, jobs, kpis
 from listwise.session import scratch_dir
 from listwise.sources import sinks
 from listwise.sources.tables import load_sources, read_stored, read_table
@@ -29,6 +29,8 @@ SNAPSHOT_DATE = dt.date(2026, 12, 1)
 HISTORY_START = dt.date(2024, 1, 1)
 # Seed of the generators when none is given.
 DEFAULT_SEED = 42
+# Secret of the copy for development when none is given; choose another for data that leaves the cluster.
+DEFAULT_SECRET = "development copy"
 
 
 def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -225,6 +227,15 @@ def time_to_first_todo(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.time_to_first_todo(src.users, src.todos)
 
 
+def onboarding_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return analytics.onboarding_funnel(src.users, src.lists, src.todos)
+
+
+def description_normalized_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.description_normalized_series(read_table(spark, source_dir, "app_todo"))
+
+
 def completion_by_list_title(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
     return analytics.completion_by_list_title(src.lists, src.todos)
@@ -324,14 +335,14 @@ def epoch_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def id_range(spark: SparkSession, source_dir: str, n: int | None = None,
              first_id: int = 1) -> DataFrame:
-    todos = read_table(spark, source_dir, "app_todo")
+    todos = read_stored(spark, source_dir, "app_todo")
     return gen.id_range(spark, 1_000_000 if n is None else n, first_id).select(
         F.col("id").cast(todos.schema["id"].dataType))
 
 
 def gen_users(spark: SparkSession, source_dir: str, n: int | None = None, first_id: int = 1,
               as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
-    users = read_table(spark, source_dir, "app_user")
+    users = read_stored(spark, source_dir, "app_user")
     return sinks.conform(gen.users(spark, 200_000 if n is None else n, as_of, seed, first_id),
                          users.schema)
 
@@ -353,7 +364,7 @@ def gen_todos(spark: SparkSession, source_dir: str, n: int | None = None, first_
 
 def gen_flat_users(spark: SparkSession, source_dir: str, n: int | None = None,
                    as_of: dt.date = SNAPSHOT_DATE, seed: int = DEFAULT_SEED) -> DataFrame:
-    exported = read_table(spark, source_dir, "user_export")
+    exported = read_stored(spark, source_dir, "user_export")
     return sinks.conform(gen.flat_users(spark, 100_000 if n is None else n, as_of, seed),
                          exported.schema)
 
@@ -361,7 +372,7 @@ def gen_flat_users(spark: SparkSession, source_dir: str, n: int | None = None,
 def gen_flat_lists(spark: SparkSession, source_dir: str, n: int | None = None,
                    n_users: int | None = None, as_of: dt.date = SNAPSHOT_DATE,
                    seed: int = DEFAULT_SEED) -> DataFrame:
-    exported = read_table(spark, source_dir, "list_export")
+    exported = read_stored(spark, source_dir, "list_export")
     owners = 50_000 if n_users is None else n_users
     return sinks.conform(gen.flat_lists(spark, 100_000 if n is None else n, owners, as_of, seed),
                          exported.schema)
@@ -369,21 +380,21 @@ def gen_flat_lists(spark: SparkSession, source_dir: str, n: int | None = None,
 
 def gen_category(spark: SparkSession, source_dir: str, n: int | None = None,
                  seed: int = DEFAULT_SEED) -> DataFrame:
-    lists = read_table(spark, source_dir, "app_list")
+    lists = read_stored(spark, source_dir, "app_list")
     return gen.category(spark, 700_000 if n is None else n, seed, gen.LIST_TITLES).select(
         "id", F.col("value").cast(lists.schema["title"].dataType))
 
 
 def gen_boolean(spark: SparkSession, source_dir: str, n: int | None = None, pct: float = 25,
                 seed: int = DEFAULT_SEED) -> DataFrame:
-    todos = read_table(spark, source_dir, "app_todo")
+    todos = read_stored(spark, source_dir, "app_todo")
     return gen.boolean(spark, 1_000_000 if n is None else n, pct, seed).select(
         "id", F.col("value").cast(todos.schema["is_finished"].dataType))
 
 
 def gen_foreign_key(spark: SparkSession, source_dir: str, n: int | None = None, lo: int = 1,
                     hi: int = 1_000, seed: int = DEFAULT_SEED) -> DataFrame:
-    todos = read_table(spark, source_dir, "app_todo")
+    todos = read_stored(spark, source_dir, "app_todo")
     return gen.foreign_key(spark, 1_000_000 if n is None else n, lo, hi, seed).select(
         "id", F.col("value").cast(todos.schema["creator_id"].dataType))
 
@@ -395,7 +406,7 @@ def gen_timestamp_between(spark: SparkSession, source_dir: str,
 
 def gen_identity_columns(spark: SparkSession, source_dir: str, n: int | None = None,
                          seed: int = DEFAULT_SEED) -> DataFrame:
-    users = read_table(spark, source_dir, "app_user")
+    users = read_stored(spark, source_dir, "app_user")
     schema = users.schema
     out = gen.identity_columns(spark, 1_000_000 if n is None else n, seed)
     return out.select("id", F.col("user_name").cast(schema["user_name"].dataType),
@@ -444,6 +455,14 @@ def quarantine_invalid_todos(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def merge_duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounts.merge_duplicate_accounts(load_sources(spark, source_dir), scratch_dir(spark, "people"))
+
+
+def pseudonymize_sources(spark: SparkSession, source_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+    return accounts.pseudonymize(load_sources(spark, source_dir), secret, scratch_dir(spark, "pseudonyms"))
+
+
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     export = read_table(spark, source_dir, "user_export")
     path = f"{scratch_dir(spark, 'csv')}/user_export"
