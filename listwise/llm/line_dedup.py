@@ -4,9 +4,16 @@ Equal lines of any length are found by their hash. Long lines within ``t`` edits
 segment partition: a line is cut into ``t + 1`` segments, of which at least one
 survives ``t`` edits unchanged, near its old place. So each line is sent to a
 bucket for each of its own segments, and for each of its substrings that could
-be a segment of a line up to ``t`` characters shorter. Lines that meet in a
-bucket and have similar letter pairs are verified by edit distance, computed
-for many pairs at once with a bit for each diagonal of the band.
+be a segment of a line up to ``t`` characters shorter. Lines that meet similar
+ones in a bucket are verified by edit distance, computed for many pairs at once
+with a bit for each diagonal of the band.
+
+No bucket returns its pairs. Its lines come in order, and each is compared with
+those that lead: it follows the first one near it, or else leads as well. A line
+that leads in all its buckets stays, one that follows a line that stays goes,
+and the others take another round. So every line that goes has a near one left,
+and no two that stay are near. Large buckets are split by the segments of what
+their lines hold beside the shared one.
 """
 
 from __future__ import annotations
@@ -21,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwise.llm.bounded import broadcast_if_small
-from listwise.llm.text import RangeHashes, gather_ranges, hash_strings, mix, text_slices, whole_groups
+from listwise.llm.text import RangeHashes, gather_ranges, hash_strings, mix, text_slices
 from listwise.operators.joins import lookup
 from listwise.session import checkpoint_root
 
@@ -29,6 +36,11 @@ MIN_CHARS = 24
 MAX_EDITS = 2
 SLICE = 2 << 20
 VERIFY_CELLS = 1 << 21
+# Buckets up to this size are searched for similar lines before any text is read.
+NEAR_ROWS = 16
+# Larger buckets are split before their lines are compared.
+SPLIT_ROWS = 1000
+OWNER_ROUNDS = 3
 
 
 class Lines(NamedTuple):
@@ -79,6 +91,48 @@ def _pair_parities(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return (running[np.maximum(ends - 1, starts)] ^ running[starts]).view(np.int64)
 
 
+class Letters(NamedTuple):
+    """The characters of several lines; line i has ``codes[starts[i]:starts[i] + sizes[i]]``."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+def _letters(names: pa.Array) -> Letters:
+    sizes = pc.utf8_length(names).to_numpy().astype(np.int64)
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(names)], names), "")[0].as_py()
+    return Letters(np.frombuffer(text.encode("utf-32-le"), np.uint32), np.cumsum(sizes) - sizes, sizes)
+
+
+class Segment(NamedTuple):
+    """A substring of ``size`` characters at ``at`` in each of the lines ``own``, and its bucket."""
+
+    own: np.ndarray
+    at: np.ndarray
+    size: np.ndarray
+    bucket: np.ndarray
+
+
+def _segments(letters: Letters, edits: int) -> Iterator[Segment]:
+    """All segments and possible segments of each line."""
+    codes, starts, sizes = letters
+    hashes = RangeHashes(codes)
+    for shorter in range(edits + 1):
+        target = sizes - shorter
+        short, longer = target // (edits + 1), target % (edits + 1)
+        for k in range(edits + 1):
+            size = short + (k > edits - longer)
+            place = k * short + np.maximum(0, k - (edits + 1 - longer))
+            for move in range(max(-k, shorter - edits + k), min(k, shorter + edits - k) + 1):
+                at = place + move
+                own = np.flatnonzero((at >= 0) & (at + size <= sizes) & (target >= 0))
+                begin = (starts + at)[own]
+                yield Segment(own, at[own], size[own],
+                              mix(hashes.of(begin, begin + size[own])
+                                  + (target[own] * (edits + 1) + k).astype(np.uint64)))
+
+
 def _segment_rows(batches: Iterable[pa.RecordBatch], min_chars: int, edits: int) -> Iterator[pa.RecordBatch]:
     """A row (bucket, line, parities) for each segment and possible segment of each long line."""
     seen = np.zeros(0, np.int64)
@@ -89,49 +143,94 @@ def _segment_rows(batches: Iterable[pa.RecordBatch], min_chars: int, edits: int)
         if len(seen) > 1 << 20:  # only saves repeats; later steps drop the rest
             seen = seen[:0]
         seen = np.concatenate([seen, found[new]])
-        names = lines.names.take(pa.array(first[new]))
-        sizes = pc.utf8_length(names).to_numpy().astype(np.int64)
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(names)], names), "")[0].as_py()
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        parities = _pair_parities(codes, starts, ends) if len(codes) else sizes
-        hashes = RangeHashes(codes)
-        for shorter in range(edits + 1):
-            target = sizes - shorter
-            short, longer = target // (edits + 1), target % (edits + 1)
-            for k in range(edits + 1):
-                size = short + (k > edits - longer)
-                place = k * short + np.maximum(0, k - (edits + 1 - longer))
-                for move in range(max(-k, shorter - edits + k), min(k, shorter + edits - k) + 1):
-                    at = place + move
-                    own = np.flatnonzero((at >= 0) & (at + size <= sizes))
-                    begin = (starts + at)[own]
-                    bucket = mix(hashes.of(begin, begin + size[own])
-                                 + (target[own] * (edits + 1) + k).astype(np.uint64))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(bucket.view(np.int64)), pa.array(found[new][own]),
-                         pa.array(parities[own])], names=["bucket", "line", "parities"])
-
-
-def _candidates(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines that share a bucket and most letter pairs; rows come sorted.
-
-    An edit removes and adds up to two letter pairs each, and so changes up to four parities.
+        letters = _letters(lines.names.take(pa.array(first[new])))
+        parities = _line_parities(letters)
+        for segment in _segments(letters, edits):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(segment.bucket.view(np.int64)), pa.array(found[new][segment.own]),
+                 pa.array(parities[segment.own])], names=["bucket", "line", "parities"])
+
+
+def _line_parities(letters: Letters) -> np.ndarray:
+    codes, starts, sizes = letters
+    return _pair_parities(codes, starts, starts + sizes) if len(codes) else sizes
+
+
+def _similar(left: np.ndarray, right: np.ndarray, edits: int) -> np.ndarray:
+    """Whether parities allow so few edits. One removes and adds up to two letter pairs each."""
+    return np.bitwise_count((left ^ right).view(np.uint64)) <= 4 * edits
+
+
+def _met(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    """The lines that meet a similar one in a bucket, and all of a bucket with over ``NEAR_ROWS``.
+
+    Rows come sorted by bucket and line; only the last few are held.
     """
-    for buckets, lines, parities in whole_groups(batches):
+    held = [np.zeros(0, np.int64)] * 3
+    for batch in batches:
+        buckets, lines, parities = (np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns))
         fresh = (np.diff(buckets, prepend=0) != 0) | (np.diff(lines, prepend=0) != 0)
         fresh[:1] = True
-        buckets, lines, parities = buckets[fresh], lines[fresh], parities[fresh].view(np.uint64)
-        left = np.arange(len(buckets))
-        for lag in range(1, len(buckets)):
-            left = left[:np.searchsorted(left, len(buckets) - lag)]
+        buckets, lines, parities = buckets[fresh], lines[fresh], parities[fresh]
+        found = np.zeros(len(lines), bool)
+        left = np.arange(len(lines))
+        for lag in range(1, NEAR_ROWS + 1):
+            left = left[:np.searchsorted(left, len(lines) - lag)]
             left = left[buckets[left] == buckets[left + lag]]
-            if not len(left):
-                break
-            own = left[np.bitwise_count(parities[left] ^ parities[left + lag]) <= 4 * edits]
-            yield pa.RecordBatch.from_arrays([pa.array(lines[own]), pa.array(lines[own + lag])],
-                                             names=["a", "b"])
+            near = left[_similar(parities[left], parities[left + lag], edits)] if lag < NEAR_ROWS else left
+            found[near] = found[near + lag] = True
+        for lag in range(1, NEAR_ROWS) if len(left) else ():
+            found[left + lag] = True
+        yield pa.RecordBatch.from_arrays([pa.array(lines[found])], names=["line"])
+        held = [column[-NEAR_ROWS:] for column in (buckets, lines, parities)]
+
+
+def _deal(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    """Each line once for every segment of ``rest``, with what ``rest`` holds beside it."""
+    for batch in text_slices(batches, most=SLICE >> 3):
+        rest = batch.column("rest")
+        letters = _letters(rest)
+        bucket = mix(batch.column("bucket").to_numpy().view(np.uint64))
+        for own, at, size, found in _segments(letters, edits):
+            part = rest.take(pa.array(own)).to_pylist()
+            left = [text[:a] + text[a + n:] for text, a, n in zip(part, at.tolist(), size.tolist())]
+            rows = batch.take(pa.array(own))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((bucket[own] + found).view(np.int64)), *rows.columns[1:-1], pa.array(left, pa.string())],
+                names=batch.schema.names)
+
+
+def _follow(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    """Each line that follows another in its bucket, and which; rows come sorted by bucket and rank."""
+    def links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.combine_chunks()
+        buckets, lines = (rows.column(name).to_numpy() for name in ("bucket", "line"))
+        texts = rows.column("text").combine_chunks()
+        parities = _line_parities(_letters(texts))
+        left = np.flatnonzero((np.diff(buckets, prepend=0) != 0) | (np.diff(lines, prepend=0) != 0)
+                              | (np.arange(len(lines)) == 0))
+        while len(left):
+            first = np.diff(buckets[left], prepend=~buckets[left[0]]) != 0
+            leader = left[first][np.cumsum(first) - 1]
+            near = np.zeros(len(left), bool)
+            alike = np.flatnonzero(~first & _similar(parities[left], parities[leader], edits)
+                                   & (lines[left] != lines[leader]))
+            near[alike] = within_edits(texts.take(pa.array(left[alike])), texts.take(pa.array(leader[alike])), edits)
+            yield pa.RecordBatch.from_arrays([pa.array(lines[left[near]]), pa.array(lines[leader[near]])],
+                                             names=["line", "leader"])
+            left = left[~first & ~near]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        buckets = batch.column("bucket").to_numpy()
+        last = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
+        if last or (held and len(buckets) and held[-1].column("bucket")[-1].as_py() != buckets[0]):
+            yield from links(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        if len(buckets):
+            held.append(batch.slice(last))
+    if held:
+        yield from links(pa.Table.from_batches(held))
 
 
 def _texts_of_lines(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
@@ -188,36 +287,59 @@ def within_edits(left: pa.Array, right: pa.Array, edits: int) -> np.ndarray:
     return result
 
 
-def _verify(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        near = within_edits(batch.column("text_a"), batch.column("text_b"), edits)
-        yield batch.select(["a", "b"]).filter(pa.array(near))
-
-
-def similar_lines(docs: DataFrame, owners: DataFrame, min_chars: int = MIN_CHARS,
-                  max_edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs a, b of hashes of different long lines within ``max_edits`` edits.
-
-    ``owners`` has a document (owner) that holds each line.
+def _followers(lines: DataFrame, ranks: list[str], edits: int) -> DataFrame:
+    """Pairs line, leader: at most one for each line and bucket."""
+    columns = "bucket long, line long, owner {}, stays boolean, text string, rest string".format(
+        lines.schema["owner"].dataType.simpleString())
+    dealt = lines.select(F.lit(0).cast("long").alias("bucket"), "line", "owner", "stays", "text",
+                         F.col("text").alias("rest")).mapInArrow(lambda b: _deal(b, edits), columns)
+    large = (dealt.groupBy("bucket").count().where(F.col("count") > SPLIT_ROWS)
+             .select("bucket").checkpoint())
+    if not large.isEmpty():
+        large = broadcast_if_small(large)
+        split = dealt.join(large, "bucket", "left_semi").mapInArrow(lambda b: _deal(b, edits), columns)
+        dealt = dealt.join(large, "bucket", "left_anti").unionByName(split)
+    return (dealt.drop("rest").repartition("bucket")
+            .sortWithinPartitions("bucket", F.desc("stays"), *ranks, "line")
+            .mapInArrow(lambda b: _follow(b, edits), "line long, leader long").distinct())
+
+
+def near_lines(docs: DataFrame, owners: DataFrame, min_chars: int = MIN_CHARS,
+               max_edits: int = MAX_EDITS) -> DataFrame:
+    """Hashes (line) of the long lines to drop, each within ``max_edits`` edits of one that stays.
+
+    ``owners`` has a document (owner) that holds each line; of near lines that
+    of the smaller owner mostly stays.
     """
-    pairs = (docs.select("text")
-             .mapInArrow(lambda b: _segment_rows(b, min_chars, max_edits),
-                         "bucket long, line long, parities long")
-             .repartition("bucket").sortWithinPartitions("bucket", "line")
-             .mapInArrow(lambda b: _candidates(b, max_edits), "a long, b long")
-             .distinct().checkpoint())
-    wanted = (pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-              .join(owners, "line").checkpoint())
+    met = (docs.select("text")
+           .mapInArrow(lambda b: _segment_rows(b, min_chars, max_edits),
+                       "bucket long, line long, parities long")
+           .repartition("bucket").sortWithinPartitions("bucket", "line")
+           .mapInArrow(lambda b: _met(b, max_edits), "line long").distinct())
+    wanted = met.join(owners, "line").checkpoint()
     holders = docs.join(broadcast_if_small(wanted.select(F.col("owner").alias("doc_id")).distinct()),
                         "doc_id", "left_semi")
     key = docs.schema["doc_id"].dataType.simpleString()
     texts = (holders.mapInArrow(lambda b: _texts_of_lines(b, min_chars),
                                 f"doc_id {key}, line long, text string")
-             .join(broadcast_if_small(wanted.select(F.col("owner").alias("doc_id"), "line")),
-                   ["doc_id", "line"], "left_semi")
-             .dropDuplicates(["line"]).select("line", "text"))
-    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .mapInArrow(lambda b: _verify(b, max_edits), "a long, b long"))
+             .withColumnRenamed("doc_id", "owner")
+             .join(broadcast_if_small(wanted), ["owner", "line"], "left_semi")
+             .dropDuplicates(["line"]).checkpoint())
+    open_lines, staying, gone = texts, texts.limit(0), texts.select("line").limit(0)
+    turn = 0
+    while not open_lines.isEmpty():
+        # By owner first, then by hash, under which even long chains of near lines end in few rounds.
+        ranks = ["owner"] if turn < OWNER_ROUNDS else []
+        links = _followers(open_lines.withColumn("stays", F.lit(False))
+                           .unionByName(staying.withColumn("stays", F.lit(True))), ranks, max_edits).checkpoint()
+        staying = staying.unionByName(open_lines.join(links, "line", "left_anti")).checkpoint()
+        near = (links.join(staying.select(F.col("line").alias("leader")), "leader", "left_semi")
+                .select("line").distinct())
+        gone = gone.unionByName(near).checkpoint()
+        open_lines = (open_lines.join(links, "line", "left_semi")
+                      .join(gone, "line", "left_anti").checkpoint())
+        turn += 1
+    return gone
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
@@ -225,8 +347,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     """The documents without repeated lines, and ``dropped_lines``, how many each lost.
 
     Of equal lines the one in the document with the smallest doc_id stays, at
-    its first place. Of two lines up to ``max_edits`` edits apart the one whose
-    first document has the smaller doc_id stays; lines under ``min_chars``
+    its first place. Of lines up to ``max_edits`` edits apart some stay, mostly those
+    of the smaller doc_id, so that each that goes has a near one left; lines under ``min_chars``
     characters are only compared for equality, as a few edits make other words
     of them. Blank lines stay. All other columns
     and the texts without a repeated line stay as they are; a null text stays
@@ -239,13 +361,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     lines = known.mapInArrow(lambda b: _line_rows(b, min_chars),
                              f"doc_id {key}, line long").checkpoint()
     owners = lines.groupBy("line").agg(F.min("doc_id").alias("owner")).checkpoint()
-    pairs = similar_lines(known, owners, min_chars, max_edits)
-    first, second = (owners.toDF(side, f"owner_{side}") for side in "ab")
-    later = (pairs.join(first, "a").join(second, "b")
-             .select(F.greatest(F.struct(F.col("owner_a").alias("owner"), F.col("a").alias("line")),
-                                F.struct(F.col("owner_b").alias("owner"), F.col("b").alias("line")))
-                     .alias("later")).select(F.col("later.line").alias("near")).distinct())
-    kept_by = (owners.join(later, F.col("line") == F.col("near"), "left")
+    near = near_lines(known, owners, min_chars, max_edits).select(F.col("line").alias("near"))
+    kept_by = (owners.join(near, F.col("line") == F.col("near"), "left")
                .select(F.col("line").alias("of"), "owner", F.col("near").isNotNull().alias("near"))
                .checkpoint())
     repeats = (lookup(lines, "line", kept_by, "of", "inner").where("near or owner < doc_id")

@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from listwise.llm import line_dedup
 from listwise.llm.decontamination import drop_leaked, find_leaks
 from listwise.llm.language_id import predict_languages
 from listwise.llm.language_model import score_documents
@@ -116,18 +117,30 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(group)
 
 
-def test_edit_distance_and_line_join_match_brute_force(spark):
+def test_edit_distance_matches_brute_force():
     draw = random.Random(3)
     left = ["".join(draw.choice("abé") for _ in range(draw.randint(1, 12))) for _ in range(500)]
     right = [changed(draw, t, 4) for t in left]
     for most in range(4):
         assert within_edits(pa.array(left), pa.array(right), most).tolist() == [
             edit_distance(a, b) <= most for a, b in zip(left, right)]
-    lines = ["".join(draw.choice("abcdefgh") for _ in range(30)) for _ in range(40)]
+
+
+@pytest.mark.parametrize("split_rows", [1000, 3])
+def test_lines_that_go_have_a_near_one_left_and_those_that_stay_have_none(spark, monkeypatch, split_rows):
+    monkeypatch.setattr(line_dedup, "SPLIT_ROWS", split_rows)
+    draw = random.Random(3)
+    lines = ["".join(draw.choice("abcdefgh") for _ in range(30)) for _ in range(25)]
     lines = [v for t in lines for v in (t, changed(draw, t, 2), changed(draw, t, 4)) if len(v) >= 24]
-    dropped = {r["doc_id"]: r["dropped_lines"] for r in dedup_lines(made_docs(spark, lines)).collect()}
-    assert dropped == {i: int(any(edit_distance(lines[j], t) <= 2 for j in range(i)))
-                       for i, t in enumerate(lines)}
+    lines += ["a line that many others resemble: " + w for w in ("w", "x", "xy", "yz", "zzz", "abcdefg", "bcdefgh", "hijklmn")]
+    chain = "abcdefghijklmnopqrstuvwxyz"  # each two edits from the one before
+    lines += [chain[:26 - 2 * i] + "0" * 2 * i for i in range(7)]
+    kept = {r["doc_id"]: not r["dropped_lines"] for r in dedup_lines(made_docs(spark, lines)).collect()}
+    left = [t for i, t in enumerate(lines) if kept[i]]
+    for i, t in enumerate(lines):
+        near = [other for other in left if edit_distance(other, t) <= 2]
+        assert near == [t] if kept[i] else near
+    assert sum(kept[len(lines) - 7 + i] for i in range(7)) >= 3
 
 
 def test_line_dedup_drops_short_repeats_and_keeps_blank_lines_and_other_columns(spark):
