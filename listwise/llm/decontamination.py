@@ -1,7 +1,8 @@
 """Finds benchmark questions in documents, also when their numbers, names or units were changed.
 
 Numbers, names and units become typed placeholders, so a question and its
-re-parameterised copies share one template. Windows of eight template tokens
+re-parameterised copies share one template; in a longer run of them, as in a
+table or a list, all but the first few keep their values. Windows of eight template tokens
 are hashed and joined between documents and benchmark items. Where enough
 windows match in a row, the placeholders' own values are compared: in a
 re-parameterised copy most values of the item stand for one value of the
@@ -18,6 +19,7 @@ from listwise.session import checkpoint_root
 
 WINDOW = 8  # tokens; a power of two
 MATCHED_WINDOWS = 6  # in one alignment: 13 tokens
+RUN = 4  # placeholders in a row; those after them keep their values
 PLAIN_WORDS = WINDOW + MATCHED_WINDOWS - 1  # so many equal words need no agreement of values
 UNITS = ("mm cm m km in ft mi g kg t lb oz ml l s min h hr hrs ms kb mb gb w kw v hz mph kmh "
          "meter meters metre metres kilometer kilometers kilometre kilometres centimeters mile "
@@ -58,6 +60,18 @@ def _template(tokens: Column) -> Column:
     return F.transform(tokens, code)
 
 
+def _with_values_in_runs() -> Column:
+    """The codes, but hashes of their own tokens for placeholders that follow ``RUN`` others."""
+    def follows_run(code: Column, place: Column) -> Column:
+        inside = code.between(NUMBER, UNIT)
+        for back in range(1, RUN + 1):
+            inside = inside & F.get("_codes", place - back).between(NUMBER, UNIT)
+        return inside
+
+    return F.transform("_codes", lambda code, i: F.when(
+        follows_run(code, i), F.xxhash64(F.get("_tokens", i))).otherwise(code))
+
+
 def _joined_runs(span: int) -> Column:
     """A hash at each place for the run of twice ``span`` codes there, from those of its halves."""
     return F.transform("_codes", lambda code, i: F.xxhash64(code, F.get("_codes", i + span)))
@@ -66,7 +80,8 @@ def _joined_runs(span: int) -> Column:
 def _windows(rows: DataFrame, key: str) -> DataFrame:
     """key, window (hash) and place of every run of ``WINDOW`` template tokens."""
     rows = rows.select(key, _tokens(F.col("text")).alias("_tokens"))
-    rows = rows.select(key, _template(F.col("_tokens")).alias("_codes"))
+    rows = rows.select(key, "_tokens", _template(F.col("_tokens")).alias("_codes"))
+    rows = rows.select(key, _with_values_in_runs().alias("_codes"))
     span = 1
     while span < WINDOW:
         rows = rows.select(key, _joined_runs(span).alias("_codes"))

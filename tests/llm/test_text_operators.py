@@ -156,10 +156,10 @@ def test_line_dedup_drops_short_repeats_and_keeps_blank_lines_and_other_columns(
 def test_leaks_with_changed_slots(spark):
     item = "Today Anna has 3 apples and gives Bob 2 kg of them while Anna keeps 3 for later in the week"
     same = "Ask: today Maria has 7 apples and gives Tom 5 lb of them while Maria keeps 7 for later in the week."
-    robe = "A robe takes 2 bolts of blue fiber and half that much white fiber. How many bolts does it take to make 2 robes?"
-    texts = [same, same.replace("keeps 7", "keeps 8"), f"Before. {item} after", robe.replace("2 robes", "5 robes"), *ODD]
+    kite = "One kite needs 3 sheets of green paper and a third of that in red paper. How many sheets are used up by 3 kites?"
+    texts = [same, same.replace("keeps 7", "keeps 8"), f"Before. {item} after", kite.replace("3 kites", "5 kites"), *ODD]
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (None, item), (3, "too short"),
-                                       (4, robe)],
+                                       (4, kite)],
                                       "item_id long, text string")
     docs = made_docs(spark, texts)
     found = {(r["doc_id"], r["item_id"]): r["changed"] > 0 for r in find_leaks(docs, benchmark).collect()}
@@ -167,6 +167,16 @@ def test_leaks_with_changed_slots(spark):
     assert drop_leaked(docs, benchmark).count() == len(texts) - 4
 
 
+def test_numbers_alone_are_no_leak(spark):
+    evens = "What comes next: " + " ".join(str(2 * i) for i in range(1, 16))
+    table = "Rainfall by station " + " ".join(str(37 * i % 89) for i in range(1, 60))
+    names = "Guests: " + ", ".join(f"Mr {chr(65 + i)}{'aeiou'[i % 5]}l" for i in range(26))
+    benchmark = spark.createDataFrame([(1, evens), (2, names)], "item_id long, text string")
+    texts = [table, f"Puzzle. {evens} and so on", names.replace("l", "n"), f"{names}."]
+    found = {(r["doc_id"], r["item_id"], r["changed"]) for r in find_leaks(made_docs(spark, texts), benchmark).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0)}
+
+
 def test_leaks_with_values_of_another_form(spark):
     train = "A train travels 120 km in 2 hours and then 80 km in 1 hour. What is its average speed?"
     gift = "On Monday the teacher Anna gives 4 pens to Bob and then 3 more to Carl before lunch."
