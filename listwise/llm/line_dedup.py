@@ -161,6 +161,22 @@ def _similar(left: np.ndarray, right: np.ndarray, edits: int) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64)) <= 4 * edits
 
 
+def _with_similar(buckets: np.ndarray, parities: np.ndarray, edits: int, most: int) -> np.ndarray:
+    """Whether each row's bucket has a similar one, or over ``most`` rows; rows come sorted by bucket."""
+    found = np.zeros(len(buckets), bool)
+    left = np.arange(len(buckets))
+    for lag in range(1, most + 1):
+        left = left[:np.searchsorted(left, len(buckets) - lag)]
+        left = left[buckets[left] == buckets[left + lag]]
+        if not len(left):
+            return found
+        near = left[_similar(parities[left], parities[left + lag], edits)]
+        found[near] = found[near + lag] = True
+    for lag in range(most + 1):
+        found[left + lag] = True
+    return found
+
+
 def _met(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     """The lines that meet a similar one in a bucket, and all of a bucket with over ``NEAR_ROWS``.
 
@@ -172,15 +188,7 @@ def _met(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBat
         fresh = (np.diff(buckets, prepend=0) != 0) | (np.diff(lines, prepend=0) != 0)
         fresh[:1] = True
         buckets, lines, parities = buckets[fresh], lines[fresh], parities[fresh]
-        found = np.zeros(len(lines), bool)
-        left = np.arange(len(lines))
-        for lag in range(1, NEAR_ROWS + 1):
-            left = left[:np.searchsorted(left, len(lines) - lag)]
-            left = left[buckets[left] == buckets[left + lag]]
-            near = left[_similar(parities[left], parities[left + lag], edits)] if lag < NEAR_ROWS else left
-            found[near] = found[near + lag] = True
-        for lag in range(1, NEAR_ROWS) if len(left) else ():
-            found[left + lag] = True
+        found = _with_similar(buckets, parities, edits, NEAR_ROWS)
         yield pa.RecordBatch.from_arrays([pa.array(lines[found])], names=["line"])
         held = [column[-NEAR_ROWS:] for column in (buckets, lines, parities)]
 
@@ -209,6 +217,7 @@ def _follow(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.Record
         parities = _line_parities(_letters(texts))
         left = np.flatnonzero((np.diff(buckets, prepend=0) != 0) | (np.diff(lines, prepend=0) != 0)
                               | (np.arange(len(lines)) == 0))
+        left = left[_with_similar(buckets[left], parities[left], edits, SPLIT_ROWS)]
         while len(left):
             first = np.diff(buckets[left], prepend=~buckets[left[0]]) != 0
             leader = left[first][np.cumsum(first) - 1]
