@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwise.functions.dates import day_start
-from listwise.operators.joins import lookup
 from listwise.schemas import (FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS, REQUIRED_COLUMNS,
                               SOURCE_TABLES, UNIQUE_COLUMNS)
 
@@ -120,7 +119,7 @@ def _account_and_list_time_rules(users: DataFrame, lists: DataFrame,
             F.when(login > cap, F.lit("user_login_after_today")))).alias("_rules"))
     owners = users.select(F.col("id").alias("_uid"), F.col("registration_dt").alias("_reg"),
                           F.col("last_login_dt").alias("_login"))
-    list_rules = (lookup(lists, "creator_id", owners, "_uid", "inner")
+    list_rules = (lists.join(owners, F.col("creator_id") == F.col("_uid"))
                   .select("id", F.array_compact(F.array(
                       F.when(F.col("created_at") < F.col("_reg"),
                              F.lit("list_before_owner_registration")),
@@ -148,8 +147,8 @@ def _todo_time_rules(todos: DataFrame, lists: DataFrame, users: DataFrame) -> Da
     """Todos with their list's creation and creator's last login, and their broken time rules."""
     list_times = lists.select(F.col("id").alias("_lid"), F.col("created_at").alias("_list_created"))
     logins = users.select(F.col("id").alias("_uid"), F.col("last_login_dt").alias("_login"))
-    joined = lookup(lookup(todos, "list_id", list_times, "_lid", "left"),
-                    "creator_id", logins, "_uid", "left")
+    joined = (todos.join(list_times, F.col("list_id") == F.col("_lid"), "left")
+              .join(logins, F.col("creator_id") == F.col("_uid"), "left"))
     created, finished, login = F.col("created_at"), F.col("finished_at"), F.col("_login")
     return joined.withColumn("_rules", F.array_compact(F.array(
         F.when(created < F.col("_list_created"), F.lit("todo_before_list")),
@@ -183,16 +182,23 @@ def todo_row_checks(todos: DataFrame, users: DataFrame, lists: DataFrame) -> Dat
 def validation_report(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     """Every violation of the six checks as (check_name, rule, violations); empty when clean.
 
-    Account and list checks run on those (smaller) tables. Every todo check is
-    derived from one checkpointed pass of per-row flags (``todo_row_checks``),
-    so the todo table is read once instead of once per check.
+    Account and list checks run on those (smaller) tables. NULLs are counted in
+    a plain pass over the todos; every other todo check is derived from the rows
+    that one pass (``todo_row_checks``) finds to break a rule. Only these are
+    stored, without their texts.
     """
     users, lists, todos = tables["app_user"], tables["app_list"], tables["app_todo"]
-    rows = todo_row_checks(todos, users, lists).checkpoint(eager=True)
+    no_creator = F.col("creator_id").isNotNull() & F.col("_uid").isNull()
+    no_list = F.col("list_id").isNotNull() & F.col("_lid").isNull()
+    too_long_text = F.col("_length") > MAX_LENGTHS["app_todo"]["description"]
+    rows = (todo_row_checks(todos, users, lists).withColumn("_length", F.length("description"))
+            .where(F.col("_rid").isNotNull() | no_creator | no_list | too_long_text | (F.size("_rules") > 0))
+            .select("id", "creator_id", "list_id", "_uid", "_lid", "_rid", "_rules", "_length")
+            .checkpoint(eager=True))
     table_rule = F.concat_ws(".", "table_name", "column_name")
     nulls = _union_all([null_counts("app_user", users, REQUIRED_COLUMNS["app_user"]),
                         null_counts("app_list", lists, REQUIRED_COLUMNS["app_list"]),
-                        null_counts("app_todo", rows, REQUIRED_COLUMNS["app_todo"])])
+                        null_counts("app_todo", todos, REQUIRED_COLUMNS["app_todo"])])
     repeated = _union_all([
         repeated_keys(users, "id").select(F.lit("app_user").alias("table_name"), "id"),
         repeated_keys(lists, "id").select(F.lit("app_list").alias("table_name"), "id"),
@@ -201,18 +207,18 @@ def validation_report(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame
     orphaned = _union_all([
         orphans(lists, "creator_id", users).select(F.lit("list_creator").alias("relation"),
                                                    "child_id", "missing_id"),
-        rows.where(F.col("creator_id").isNotNull() & F.col("_uid").isNull())
+        rows.where(no_creator)
         .select(F.lit("todo_creator").alias("relation"), F.col("id").alias("child_id"),
                 F.col("creator_id").alias("missing_id")).distinct(),
-        rows.where(F.col("list_id").isNotNull() & F.col("_lid").isNull())
+        rows.where(no_list)
         .select(F.lit("todo_list").alias("relation"), F.col("id").alias("child_id"),
                 F.col("list_id").alias("missing_id")).distinct()])
     too_long = _union_all([
         long_values("app_user", users).distinct(),
         long_values("app_list", lists).distinct(),
-        rows.where(F.length("description") > MAX_LENGTHS["app_todo"]["description"])
+        rows.where(too_long_text)
         .select(F.lit("app_todo").alias("table_name"), F.lit("description").alias("column_name"),
-                "id", F.length("description").cast("int").alias("value_length")).distinct()])
+                "id", F.col("_length").cast("int").alias("value_length")).distinct()])
     timing = _explode_rules(_account_and_list_time_rules(users, lists, as_of)
                             .unionByName(rows.select("id", "_rules")))
     return _union_all([

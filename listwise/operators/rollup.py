@@ -9,7 +9,8 @@ todos); ``mode="corrected"`` computes what the column names promise.
 
 Plans aggregate todos before touching the user table: the per-(creator, day)
 groups are far fewer than todos, so the join to users runs on the reduced side
-and a hot creator never lands in one join task.
+and a hot creator never lands in one join task. Lookups that keep every todo read
+the todos once; adaptive execution splits the part of a hot key over several tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwise.functions.dates import date_of, hours_between
-from listwise.operators.joins import lookup
 
 AS_WRITTEN = "as_written"
 CORRECTED = "corrected"
@@ -36,7 +36,7 @@ def _account_keys(users: DataFrame) -> DataFrame:
 def todo_user_left_join(todos: DataFrame, users: DataFrame) -> DataFrame:
     """Every todo with its creator's id and registration, NULL when the creator is unknown."""
     accounts = _account_keys(users)
-    return (lookup(todos, "creator_id", accounts, "_uid", "left")
+    return (todos.join(accounts, F.col("creator_id") == F.col("_uid"), "left")
             .select(F.col("id").alias("todo_id"), "creator_id", "list_id", "created_at",
                     "is_finished", F.col("_uid").alias("user_id"),
                     F.col("_reg").alias("registration_dt")))
@@ -45,7 +45,7 @@ def todo_user_left_join(todos: DataFrame, users: DataFrame) -> DataFrame:
 def coalesce_keys(todos: DataFrame, users: DataFrame) -> DataFrame:
     """Per todo, the account id else the creator id, and creation else registration time."""
     accounts = _account_keys(users)
-    return (lookup(todos, "creator_id", accounts, "_uid", "left")
+    return (todos.join(accounts, F.col("creator_id") == F.col("_uid"), "left")
             .select(F.col("id").alias("todo_id"),
                     F.coalesce("_uid", "creator_id").alias("user_id"),
                     F.coalesce("created_at", "_reg").alias("activity_ts")))
@@ -134,7 +134,7 @@ def group_by_expressions(todos: DataFrame, users: DataFrame) -> DataFrame:
 def lookup_creator(lists: DataFrame, users: DataFrame) -> DataFrame:
     """Each list with a known owner, plus the owner's registration and last login."""
     owners = users.select(F.col("id").alias("_uid"), "registration_dt", "last_login_dt")
-    return (lookup(lists, "creator_id", owners, "_uid", "inner")
+    return (lists.join(owners, F.col("creator_id") == F.col("_uid"))
             .select(F.col("id").alias("list_id"), "creator_id", "created_at",
                     "registration_dt", "last_login_dt"))
 
@@ -143,8 +143,8 @@ def lookup_list_and_creator(todos: DataFrame, lists: DataFrame, users: DataFrame
     """Each todo with a known creator and list, plus the list's creation and creator's times."""
     creators = users.select(F.col("id").alias("_uid"), "registration_dt", "last_login_dt")
     list_times = lists.select(F.col("id").alias("_lid"), F.col("created_at").alias("list_created_at"))
-    with_list = lookup(todos, "list_id", list_times, "_lid", "inner")
-    return (lookup(with_list, "creator_id", creators, "_uid", "inner")
+    return (todos.join(list_times, F.col("list_id") == F.col("_lid"))
+            .join(creators, F.col("creator_id") == F.col("_uid"))
             .select(F.col("id").alias("todo_id"), "created_at", "finished_at", "creator_id",
                     "list_id", "list_created_at", "registration_dt", "last_login_dt"))
 

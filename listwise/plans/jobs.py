@@ -125,8 +125,13 @@ def merge_batch_into_rollup(spark: SparkSession, table: str, batch: DataFrame,
     written with dynamic partition overwrite, so date partitions without batch
     rows are never rewritten.
     """
-    touched = (rollup.dated_todos(batch, users).select("creator_id", "date").distinct())
-    all_rows = rollup.dated_todos(todos.unionByName(batch), users)
+    touched = rollup.dated_todos(batch, users).select("creator_id", "date").distinct().checkpoint()
+    # Stored todos outside the batch's dates can't change its groups; those without a time may.
+    span = touched.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    created = F.col("created_at")
+    near = created.isNull() | ((created >= F.lit(span["first"]).cast("timestamp_ntz"))
+                               & (created < F.date_add(F.lit(span["last"]), 1).cast("timestamp_ntz")))
+    all_rows = rollup.dated_todos(todos.where(near).unionByName(batch), users)
     recomputed = rollup.rollup_dated(
         all_rows.join(touched, ["creator_id", "date"], "left_semi"), users, rollup.CORRECTED)
     with sinks.partition_rewrite(spark):
@@ -171,12 +176,17 @@ def upsert_kpi_report(spark: SparkSession, users: DataFrame, lists: DataFrame, t
 
 
 def quarantine_todos(todos: DataFrame, users: DataFrame, lists: DataFrame,
-                     clean_path: str, quarantine_path: str) -> None:
-    """Write clean todos and quarantined todos with their reasons; together they are the input."""
-    flagged = checks.quarantine_reasons(todos, users, lists).checkpoint(eager=True)
-    (flagged.where(F.size("reasons") == 0).drop("reasons")
-     .write.mode("errorifexists").parquet(clean_path))
-    flagged.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(quarantine_path)
+                     path: str) -> tuple[DataFrame, DataFrame]:
+    """Store every todo row once, split into clean rows and failing ones with their reasons.
+
+    One job writes both, as the partitions ``failing=false`` and
+    ``failing=true`` of ``path``; returns the two as stored.
+    """
+    flagged = checks.quarantine_reasons(todos, users, lists).withColumn("failing", F.size("reasons") > 0)
+    flagged.write.mode("errorifexists").partitionBy("failing").parquet(path)
+    stored = todos.sparkSession.read.schema(flagged.schema).parquet(path)
+    return (stored.where(~F.col("failing")).drop("reasons", "failing"),
+            stored.where("failing").drop("failing"))
 
 
 SOURCE_COLUMN_LISTING = StructType([
@@ -249,7 +259,8 @@ def generate_and_load(spark: SparkSession, location: str, n_users: int, n_lists:
 
     users = gen.users(spark, n_users, as_of, seed, next_id("app_user")).checkpoint(eager=True)
     lists = gen.lists(users, n_lists, seed, next_id("app_list")).checkpoint(eager=True)
-    todos = gen.todos(users, lists, n_todos, seed, next_id("app_todo")).checkpoint(eager=True)
+    # Drawn from hashes of their ids, the todos are the same each time they are computed.
+    todos = gen.todos(users, lists, n_todos, seed, next_id("app_todo"))
     combined = {"app_user": stored["app_user"].unionByName(users),
                 "app_list": stored["app_list"].unionByName(lists),
                 "app_todo": stored["app_todo"].unionByName(todos)}

@@ -450,9 +450,7 @@ def kpi_dashboard(spark: SparkSession, source_dir: str,
 
 def quarantine_invalid_todos(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
-    root = scratch_dir(spark, "quarantine")
-    jobs.quarantine_todos(src.todos, src.users, src.lists, f"{root}/clean", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    return jobs.quarantine_todos(src.todos, src.users, src.lists, scratch_dir(spark, "quarantine"))[1]
 
 
 def merge_duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

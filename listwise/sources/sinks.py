@@ -34,11 +34,6 @@ def create_table(spark: SparkSession, table: str, schema: StructType, location:
               f"{parts} LOCATION '{location}'")
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location")
-    return rows.select("data_type").first()[0]
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns of ``schema`` taken by name from ``df`` and cast to the declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -136,9 +136,8 @@ def test_csv_round_trip_keeps_awkward_strings(spark, scratch):
 def test_quarantine_splits_every_row_once(spark, scratch):
     users, lists, todos = frames(spark)
     with_repeat = todos.unionByName(todos.where("id = 2"))
-    jobs.quarantine_todos(with_repeat, users, lists, f"{scratch}/clean", f"{scratch}/bad")
-    clean = spark.read.parquet(f"{scratch}/clean")
-    bad = spark.read.parquet(f"{scratch}/bad")
+    clean, bad = jobs.quarantine_todos(with_repeat, users, lists, f"{scratch}/todos")
+    assert clean.columns == todos.columns and bad.columns == [*todos.columns, "reasons"]
     assert clean.count() + bad.count() == with_repeat.count()
     assert bad.where("id = 2").count() == 2
 

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from listwise.operators import checks, rollup
 from listwise.operators.joins import hot_keys, lookup
 
+from fixtures import GOLDEN_AS_OF, frames
+
 
 @pytest.fixture(scope="module")
 def tables(spark):
@@ -53,3 +56,13 @@ def test_lookup_with_any_given_key_list_equals_plain_join(tables):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     with pytest.raises(ValueError):
         lookup(fact, "k", dim, "dk", "left", hot_share=0.5, hot=[1, 2, 3, 4])
+
+
+def test_lookups_read_the_todos_once(spark, tmp_path):
+    users, lists, todos = frames(spark)
+    todos.write.parquet(str(tmp_path / "app_todo"))
+    stored = spark.read.parquet(str(tmp_path / "app_todo"))
+    for found in (rollup.lookup_list_and_creator(stored, lists, users),
+                  checks.temporal_violations(users, lists, stored, GOLDEN_AS_OF)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parquet") == 1
