@@ -75,6 +75,11 @@ def rollup_dated(dated: DataFrame, users: DataFrame, mode: str = AS_WRITTEN) ->
              .agg(F.count(F.lit(1)).cast("int").alias("todo_count"),
                   F.count_distinct("list_id").cast("int").alias("list_count"),
                   finished.cast("int").alias("finished_count")))
+    return with_accounts(daily, users)
+
+
+def with_accounts(daily: DataFrame, users: DataFrame) -> DataFrame:
+    """Rollup rows per creator and day in the warehouse's columns, with the account's registration."""
     accounts = _account_keys(users)
     return (daily.join(accounts, daily["creator_id"] == accounts["_uid"], "left")
             .select(F.coalesce("_uid", "creator_id").alias("user_id"),

@@ -1,46 +1,33 @@
 """Keeping the daily rollup and daily active users current over a stream of todo files.
 
-Todo files arrive in a folder in any order, late rows included. A stateful
-streaming aggregation keeps exact running totals per fine-grained key
-((creator, date, list) for the rollup, (date, creator) for active users); in
-update mode each micro-batch emits the new totals of the keys it touched. The
-``foreachBatch`` sink upserts those totals into a fine-grained table and then
-recomputes the coarse rows (per user-day, per day) of the touched keys from it.
-Upserting totals, not adding deltas, makes a replayed micro-batch write the
-same rows again, so a restart from the checkpoint neither loses nor double
-counts a file. No watermark is set: no row is ever too late to count.
-
-Both tables are partitioned by date and written with dynamic partition
-overwrite, so a micro-batch rewrites only the dates it touched.
+Todo files arrive in a folder in any order, late rows included. Each micro-batch
+is reduced to counts of its own, stored in folders named after date and batch.
+The rows of the dates it touched are then rebuilt from the stored counts of all
+batches, never from the output table. So whatever a killed micro-batch left half
+written, its replay writes the same folders and the same dates again, and no
+file is lost or counted twice. No watermark is set: no row is ever too late.
+
+The output table is partitioned by date and written with dynamic partition
+overwrite, so a micro-batch reads and rewrites only the dates it touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DateType, IntegerType, LongType, StructField, StructType)
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from listwise.functions.dates import date_of
-from listwise.operators.rollup import _account_keys
-from listwise.schemas import AGG_DAILY_USER_TODO, APP_TODO
+from listwise.operators.rollup import dated_todos, with_accounts
+from listwise.plans.jobs import create_rollup_table
+from listwise.schemas import APP_TODO
 from listwise.sources import sinks
 
-LIST_DAY = StructType([
-    StructField("creator_id", LongType()), StructField("date", DateType()),
-    StructField("list_id", LongType()), StructField("todo_count", LongType()),
-    StructField("finished_count", LongType())])
-
-USER_DAY = StructType([
-    StructField("day", DateType()), StructField("creator_id", LongType()),
-    StructField("todo_count", LongType())])
-
 ACTIVE_USERS = StructType([StructField("day", DateType()), StructField("active_users", LongType())])
 
-ROLLUP = StructType([StructField(f.name, f.dataType, True) for f in AGG_DAILY_USER_TODO.fields])
-
 
 def todo_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Todo files of a folder as a stream, read with the declared schema."""
@@ -49,163 +36,83 @@ def todo_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int
             .parquet(input_dir))
 
 
-def ensure_table(spark: SparkSession, table: str, schema: StructType, location: str,
-                 partition_col: str) -> None:
-    sinks.create_table(spark, table, schema, location, partition_by=(partition_col,))
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    how: str) -> DataFrame:
-    """Semi or anti join on ``keys`` where NULL matches NULL (a todo may lack a date)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    condition = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        condition = term if condition is None else condition & term
-    return left.join(renamed, condition, how)
-
-
-def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame,
-                      keys: Sequence[str], partition_col: str) -> None:
-    """Replace the rows of ``keys`` found in ``updates``, rewriting only touched partitions."""
-    with sinks.partition_rewrite(spark):
-        stored = spark.table(table)
-        touched = updates.select(partition_col).distinct()
-        kept = _null_safe_join(_null_safe_join(stored, touched, (partition_col,), "left_semi"),
-                               updates.select(*keys), keys, "left_anti")
-        # Rebalancing on the partition column gives each rewritten partition one writer task
-        # and one file, except that adaptive execution splits a partition too large for one.
-        new_rows = (sinks.conform(kept.unionByName(updates.select(*kept.columns)), stored.schema)
-                    .hint("rebalance", partition_col).checkpoint(eager=True))
-    sinks.overwrite_partitions(spark, table, new_rows)
-
-
-def _list_day_totals(todos: DataFrame) -> DataFrame:
-    """Running totals per (creator, creation date, list); the date is NULL without a time.
-
-    The state is keyed on the todo's own columns, so the stream needs no lookup
-    per row; the fall-back to the registration date happens per micro-batch on
-    the aggregated rows.
+def _stored_counts(spark: SparkSession, folder: str, schema: StructType, day: str, days: list) -> DataFrame:
+    """The counts of all batches for some days; a missing day has a folder of its own."""
+    names = ["__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat() for d in days]
+    return (spark.read.schema(schema).option("basePath", folder)
+            .parquet(*(f"{folder}/{day}={name}" for name in names)))
+
+
+def _keep_current(todos: DataFrame, table: str, day: str, folder: str, checkpoint_dir: str, available_now: bool,
+                  count: Callable[[DataFrame], DataFrame], total: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Start a stream that keeps ``table``, partitioned by ``day``, equal to ``total(count(all todos))``."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = count(batch).withColumn("batch", F.lit(batch_id)).checkpoint()
+        # One entry for each calendar date of the batch.
+        days = [row[day] for row in counts.select(day).distinct().collect()]
+        if not days:
+            return
+        (counts.hint("rebalance", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(day, "batch").parquet(folder))
+        with sinks.partition_rewrite(spark):
+            rows = total(_stored_counts(spark, folder, counts.schema, day, days))
+            rows = sinks.conform(rows, spark.table(table).schema).hint("rebalance", day)
+            sinks.overwrite_partitions(spark, table, rows)
+
+    writer = todos.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_daily_rollup(spark: SparkSession, input_dir: str, users: DataFrame, table: str, counts_dir: str,
+                       checkpoint_dir: str, available_now: bool = True,
+                       max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Start the streaming corrected rollup into ``table`` (see ``create_rollup_table``).
+
+    ``counts_dir`` keeps each batch's todos per creator, date and list; it
+    belongs to the checkpoint and is kept as long.
     """
-    return (todos.groupBy("creator_id", date_of("created_at").alias("date"), "list_id")
-            .agg(F.count(F.lit(1)).alias("todo_count"),
-                 F.count_if(F.col("is_finished")).alias("finished_count")))
+    def count(todos: DataFrame) -> DataFrame:
+        return (dated_todos(todos, users).groupBy("creator_id", "date", "list_id")
+                .agg(F.count("*").alias("todos"), F.count_if("is_finished").alias("finished")))
 
+    def total(counts: DataFrame) -> DataFrame:
+        return with_accounts(counts.groupBy("creator_id", "date")
+                             .agg(F.sum("todos").cast("int").alias("todo_count"),
+                                  F.count_distinct("list_id").cast("int").alias("list_count"),
+                                  F.sum("finished").cast("int").alias("finished_count")), users)
 
-def _with_day(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Adds ``day``: the creation date, else the creator's registration date, and ``_reg``."""
-    return (rows.join(accounts, rows["creator_id"] == accounts["_uid"], "left")
-            .withColumn("day", F.coalesce(F.col("date"), date_of("_reg"))))
-
-
-def start_daily_rollup(spark: SparkSession, input_dir: str, users: DataFrame, rollup_table: str,
-                       list_day_table: str, checkpoint_dir: str, available_now: bool = True,
-                       max_files_per_trigger: int = 1,
-                       processing_time: str | None = None) -> StreamingQuery:
-    """Start the streaming corrected rollup; both tables must exist (``create_stream_tables``).
-
-    Each micro-batch upserts the new (creator, date, list) totals, then rebuilds
-    the rollup rows of the (user, day) groups they touch from the stored totals
-    of the touched creators only.
-    """
-    totals = _list_day_totals(todo_stream(spark, input_dir, max_files_per_trigger))
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        # The batch is used several times; stored once, the stateful aggregation runs once.
-        batch = batch.checkpoint(eager=True)
-        with sinks.partition_rewrite(session):
-            upsert_partitions(session, list_day_table, batch, ("creator_id", "date", "list_id"),
-                              "date")
-            accounts = _account_keys(users)
-            touched_creators = batch.select("creator_id").distinct()
-            touched = (_with_day(batch.select("creator_id", "date").distinct(),
-                                 accounts.join(touched_creators,
-                                               accounts["_uid"] == touched_creators["creator_id"],
-                                               "left_semi"))
-                       .select("creator_id", "day").distinct())
-            stored = (session.table(list_day_table)
-                      .join(touched_creators, "creator_id", "left_semi"))
-            resolved = _with_day(stored, accounts).join(touched, ["creator_id", "day"],
-                                                        "left_semi")
-            rows = (resolved.groupBy("creator_id", "day", "_uid", "_reg")
-                    .agg(F.sum("todo_count").cast("int").alias("todo_count"),
-                         F.count_distinct("list_id").cast("int").alias("list_count"),
-                         F.sum("finished_count").cast("int").alias("finished_count"))
-                    .select(F.coalesce("_uid", "creator_id").alias("user_id"),
-                            F.col("_reg").alias("registration_dt"), F.col("day").alias("date"),
-                            "todo_count", "list_count", "finished_count"))
-            upsert_partitions(session, rollup_table, rows, ("user_id", "date"), "date")
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def create_stream_tables(spark: SparkSession, root: str, namespace: str, users: DataFrame,
-                         prefix: str = "stream") -> tuple[str, str]:
-    """Create the rollup table and its list-level companion, both partitioned by date."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}'")
-    rollup_schema = StructType([
-        StructField(f.name, {"user_id": users.schema["id"].dataType,
-                             "registration_dt": users.schema["registration_dt"].dataType}
-                    .get(f.name, f.dataType), True) for f in ROLLUP.fields])
-    rollup_table = f"{namespace}.{prefix}_agg_daily_user_todo"
-    list_day_table = f"{namespace}.{prefix}_list_day"
-    ensure_table(spark, rollup_table, rollup_schema, f"{root}/{prefix}_rollup", "date")
-    ensure_table(spark, list_day_table, LIST_DAY, f"{root}/{prefix}_list_day", "date")
-    return rollup_table, list_day_table
+    return _keep_current(todo_stream(spark, input_dir, max_files_per_trigger), table, "date", counts_dir,
+                         checkpoint_dir, available_now, count, total)
 
 
 def run_daily_rollup(spark: SparkSession, input_dir: str, users: DataFrame, root: str,
                      namespace: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> str:
-    """Process every file present in ``input_dir`` and return the rollup table's name."""
-    rollup_table, list_day_table = create_stream_tables(spark, root, namespace, users)
-    query = start_daily_rollup(spark, input_dir, users, rollup_table, list_day_table,
-                               checkpoint_dir, max_files_per_trigger=max_files_per_trigger)
-    query.awaitTermination()
-    return rollup_table
-
-
-def start_active_users_by_day(spark: SparkSession, input_dir: str, active_table: str,
-                              user_day_table: str, checkpoint_dir: str,
-                              available_now: bool = True,
-                              max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the streaming count of distinct creators per calendar day."""
-    totals = (todo_stream(spark, input_dir, max_files_per_trigger)
-              .where(F.col("creator_id").isNotNull() & F.col("created_at").isNotNull())
-              .groupBy(date_of("created_at").alias("day"), "creator_id")
-              .agg(F.count(F.lit(1)).alias("todo_count")))
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.checkpoint(eager=True)
-        with sinks.partition_rewrite(session):
-            upsert_partitions(session, user_day_table, batch, ("day", "creator_id"), "day")
-            touched = batch.select("day").distinct()
-            counts = (session.table(user_day_table).join(touched, "day", "left_semi")
-                      .groupBy("day").agg(F.count(F.lit(1)).alias("active_users")))
-            upsert_partitions(session, active_table, counts, ("day",), "day")
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Process every file that is new in ``input_dir`` and return the rollup table's name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}'")
+    table = f"{namespace}.stream_agg_daily_user_todo"
+    create_rollup_table(spark, table, f"{root}/stream_rollup", users)
+    start_daily_rollup(spark, input_dir, users, table, f"{root}/stream_list_day", checkpoint_dir,
+                       max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    spark.catalog.refreshTable(table)  # the stream ran in a session of its own
+    return table
 
 
 def run_active_users_by_day(spark: SparkSession, input_dir: str, root: str, namespace: str,
                             checkpoint_dir: str, max_files_per_trigger: int = 1) -> str:
+    """Process every new file, keep distinct creators per calendar day, and return the table's name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}'")
-    active_table = f"{namespace}.stream_active_users_by_day"
-    user_day_table = f"{namespace}.stream_user_day"
-    ensure_table(spark, active_table, ACTIVE_USERS, f"{root}/active_users", "day")
-    ensure_table(spark, user_day_table, USER_DAY, f"{root}/user_day", "day")
-    query = start_active_users_by_day(spark, input_dir, active_table, user_day_table,
-                                      checkpoint_dir, max_files_per_trigger=max_files_per_trigger)
-    query.awaitTermination()
-    return active_table
+    table = f"{namespace}.stream_active_users_by_day"
+    sinks.create_table(spark, table, ACTIVE_USERS, f"{root}/active_users", partition_by=("day",))
+
+    def count(todos: DataFrame) -> DataFrame:
+        return (todos.where("creator_id is not null and created_at is not null")
+                .select(date_of("created_at").alias("day"), "creator_id").distinct())
+
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("day").agg(F.count_distinct("creator_id").alias("active_users"))
+
+    _keep_current(todo_stream(spark, input_dir, max_files_per_trigger), table, "day", f"{root}/user_day",
+                  checkpoint_dir, True, count, total).awaitTermination()
+    spark.catalog.refreshTable(table)
+    return table

@@ -1,12 +1,16 @@
 """Streaming jobs end equal to the batch results, also after a restart from the checkpoint."""
 
+import shutil
 import tempfile
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from listwise import schemas
 from listwise.operators import rollup
+from listwise.sources import sinks
 from listwise.streaming import rollup as stream
 
 from fixtures import TODOS, frames, ts
@@ -31,26 +35,36 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.select(*COLUMNS).collect())
 
 
-def test_stream_rollup_equals_batch_after_restart(spark):
+def test_stream_rollup_equals_batch_after_restart_and_a_kill(spark, monkeypatch):
     users, _, _ = frames(spark)
     root = tempfile.mkdtemp(prefix="listwise-stream-")
-    staged, incoming = f"{root}/staged", f"{root}/incoming"
     groups = [TODOS[:5], TODOS[5:10], TODOS[10:], LATE]
     ns = f"s_{uuid.uuid4().hex[:8]}"
-    rollup_table, list_day = stream.create_stream_tables(spark, f"{root}/tables", ns, users)
-    _write_files(spark, incoming, groups[:2])
-    first = stream.start_daily_rollup(spark, f"{incoming}/*", users, rollup_table, list_day,
-                                      f"{root}/ckpt")
-    first.awaitTermination()
-    _write_files(spark, staged, groups[2:])
-    for i in range(2):
-        spark.read.parquet(f"{staged}/part{i}").coalesce(1).write.parquet(f"{incoming}/part{i + 2}")
-    second = stream.start_daily_rollup(spark, f"{incoming}/*", users, rollup_table, list_day,
-                                       f"{root}/ckpt")
-    second.awaitTermination()
+
+    def run():
+        return stream.run_daily_rollup(spark, f"{root}/incoming/*", users, f"{root}/tables", ns, f"{root}/ckpt")
+
+    _write_files(spark, f"{root}/incoming", groups[:2])
+    table = run()
+    expected = rollup.daily_rollup(spark.createDataFrame(TODOS[:10], schemas.APP_TODO), users, rollup.CORRECTED)
+    assert _sorted(spark.table(table)) == _sorted(expected)
+
+    def killed(session, name, rows):
+        # Ends the trigger when a date that it rewrites has lost its folder.
+        shutil.rmtree(f"{root}/tables/stream_rollup/date=2024-01-30")
+        raise OSError("killed")
+
+    for i, rows in enumerate(groups[2:], 2):
+        spark.createDataFrame(rows, schemas.APP_TODO).coalesce(1).write.parquet(f"{root}/incoming/part{i}")
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "overwrite_partitions", killed)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert _sorted(spark.read.parquet(f"{root}/tables/stream_rollup")) != _sorted(expected)
+    run()
     all_todos = spark.createDataFrame(TODOS + LATE, schemas.APP_TODO)
     expected = rollup.daily_rollup(all_todos, users, rollup.CORRECTED)
-    assert _sorted(spark.table(rollup_table)) == _sorted(expected)
+    assert _sorted(spark.table(table)) == _sorted(expected)
 
 
 def test_stream_active_users_by_day(spark):
