@@ -7,12 +7,14 @@ word is as likely as its count in the training documents says. While scoring,
 the state is carried from window to window, so every word is predicted from
 the whole document before it.
 
-The network's weights come from a bounded sample of the training documents;
-the word counts cover all of them.
+The word counts and the network's weights come from all training documents. In
+each round every task trains the network on its own share of them, and the
+weights are then averaged.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
@@ -21,19 +23,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwise.llm.sampling import fit_in_one_task, sample_rows
 from listwise.llm.text import hash_strings, mix, split_words, sums_by_text, text_slices
 from listwise.session import checkpoint_root
 
-SAMPLE_ROWS = 4_000
-UNITS = 24
-CLASSES, CLASS_WORDS = 64, 64
+ROUNDS = 2
+UNITS = 16
+CLASSES, CLASS_WORDS = 32, 32
 ENDINGS = 256
 COMMON_WORDS = 1 << 17
-STREAMS, WINDOW = 64, 32
+STREAMS, WINDOW = 256, 16
+STREAM_TOKENS = 256  # at least, so that few texts give many small steps
 SCORE_WINDOW = 64
 RATE = 0.08
 SLICE = 4 << 20
@@ -138,9 +140,9 @@ def _slopes(net: Network, states: np.ndarray, places: np.ndarray) -> tuple[np.nd
 
 
 def _window_gradient(net: Network, given: np.ndarray, wanted: np.ndarray, fresh: np.ndarray,
-                     state: np.ndarray) -> tuple[Network, np.ndarray]:
-    """Gradient over one window of all streams, and the state after it. The state restarts where
-    ``fresh``."""
+                     state: np.ndarray) -> tuple[np.ndarray, Network, np.ndarray]:
+    """Gradient over one window of all streams, its ``inputs`` only for the rows that come first, and
+    the state after the window. The state restarts where ``fresh``."""
     kept = []
     for t in range(len(given)):
         before = np.where(fresh[t][:, None], np.float32(0), state)
@@ -162,39 +164,67 @@ def _window_gradient(net: Network, given: np.ndarray, wanted: np.ndarray, fresh:
         carried[:, 2 * UNITS:] *= reset
         recurrent += before.T @ carried
         flow = np.where(fresh[t][:, None], np.float32(0), flow * keep + carried @ net.recurrent.T)
-    inputs = np.zeros_like(net.inputs)
-    np.add.at(inputs, given.ravel(), own.reshape(-1, 3 * UNITS))
-    return Network(inputs, recurrent, classes, words), state
-
-
-def _train(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, Network]:
-    """The sample's most common words by count, the frequent first, and a network over them."""
-    parts = [_tokens(batch.column("text")) for batch in text_slices(batches, most=SLICE)]
-    hashes = np.concatenate([np.array([END]), *(p.hashes for p in parts)])
-    endings = np.concatenate([np.zeros(1, np.int64), *(p.endings for p in parts)])
-    distinct, counts = np.unique(hashes, return_counts=True)
-    common = distinct[np.argsort(-counts, kind="stable")[:COMMON_WORDS]]
-    places = Places(common[:HEAD]).of(hashes)
+    order = np.argsort(given, axis=None, kind="stable")
+    rows, starts = np.unique(given.ravel()[order], return_index=True)
+    inputs = np.add.reduceat(own.reshape(-1, 3 * UNITS)[order], starts)
+    return rows, Network(inputs, recurrent, classes, words), state
+
+
+def _first_network() -> Network:
     draw = np.random.default_rng(0)
 
     def weights(*shape: int) -> np.ndarray:
         return draw.normal(0, 0.1, shape).astype(np.float32)
 
-    net = Network(weights(HEAD + ENDINGS, 3 * UNITS), weights(UNITS, 3 * UNITS),
-                  weights(UNITS + 1, CLASSES + 1), weights(CLASSES, UNITS + 1, CLASS_WORDS))
+    return Network(weights(HEAD + ENDINGS, 3 * UNITS), weights(UNITS, 3 * UNITS),
+                   weights(UNITS + 1, CLASSES + 1), weights(CLASSES, UNITS + 1, CLASS_WORDS))
+
+
+def _train(batches: Iterable[pa.RecordBatch], net: Network, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's part of a round: a network that starts as ``net`` and learns from all its texts."""
+    table, seen = Places(frequent), 0
+    net = Network(*(weight.copy() for weight in net))
     squares = Network(*(np.full_like(w, 1e-3) for w in net))
-    given = np.where(places < 0, HEAD + endings, places)
-    length = (len(hashes) - 1) // STREAMS
-    starts = np.arange(STREAMS) * length
-    state = np.zeros((STREAMS, UNITS), np.float32)
-    for first in range(0, length, WINDOW):
-        at = starts + np.arange(first, min(first + WINDOW, length))[:, None]
-        slopes, state = _window_gradient(net, given[at], places[at + 1], hashes[at] == END, state)
-        for weight, square, slope in zip(net, squares, slopes):
-            slope = slope / STREAMS
-            square += slope ** 2
-            weight -= RATE * slope / np.sqrt(square)
-    return common, net
+    for batch in text_slices(batches, most=SLICE):
+        tokens = _tokens(batch.column("text"))
+        hashes = np.concatenate([[END], tokens.hashes])
+        places = table.of(hashes)
+        given = np.where(places < 0, HEAD + np.concatenate([[0], tokens.endings]), places)
+        streams = min(STREAMS, -(-len(tokens.hashes) // STREAM_TOKENS))
+        length = -(-len(tokens.hashes) // streams)
+        # The streams cover every token; the last ones overlap by less than a stream.
+        starts = np.minimum(np.arange(streams) * length, len(tokens.hashes) - length)
+        state = np.zeros((streams, UNITS), np.float32)
+        for first in range(0, length, WINDOW):
+            at = starts + np.arange(first, min(first + WINDOW, length))[:, None]
+            rows, slopes, state = _window_gradient(net, given[at], places[at + 1], hashes[at] == END, state)
+            for name, slope in zip(Network._fields, slopes):
+                own = rows if name == "inputs" else slice(None)
+                weight, square = getattr(net, name), getattr(squares, name)
+                slope = slope / streams
+                square[own] += slope ** 2
+                weight[own] -= RATE * slope / np.sqrt(square[own])
+        seen += len(tokens.hashes)
+    if seen:
+        yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([pickle.dumps(net)], pa.binary())],
+                                         names=["tokens", "net"])
+
+
+def _trained(training: DataFrame, frequent: np.ndarray) -> Network:
+    """A network that has seen every text once. After each round the tasks' networks are averaged."""
+    net = _first_network()
+    part = F.pmod(F.xxhash64(F.lit("round"), "doc_id"), F.lit(ROUNDS))
+    for turn in range(ROUNDS):
+        given = training.sparkSession.sparkContext.broadcast((net, frequent))
+        found = (training.where(part == turn)
+                 .mapInArrow(lambda b, given=given: _train(b, *given.value), "tokens long, net binary").rdd
+                 .map(lambda row: (row["tokens"], [row["tokens"] * w.astype(np.float64)
+                                                   for w in pickle.loads(row["net"])])))
+        seen, sums = found.treeAggregate(
+            (0, [0.0] * len(net)), *[lambda a, b: (a[0] + b[0], [x + y for x, y in zip(a[1], b[1])])] * 2)
+        if seen:
+            net = Network(*((total / seen).astype(np.float32) for total in sums))
+    return net
 
 
 def _score_texts(net: Network, tokens: Tokens, places: np.ndarray) -> np.ndarray:
@@ -222,39 +252,41 @@ def _score_texts(net: Network, tokens: Tokens, places: np.ndarray) -> np.ndarray
     return result
 
 
-def _count_common(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often each common word occurs, and as place -1 all others."""
-    table, totals = Places(common), np.zeros(len(common) + 1, np.int64)
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a slice of texts."""
     for batch in text_slices(batches, most=SLICE):
-        totals += np.bincount(table.of(_tokens(batch.column("text")).hashes) + 1, minlength=len(totals))
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(common))), pa.array(totals)],
-                                     names=["place", "n"])
+        words, counts = np.unique(_tokens(batch.column("text")).hashes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def score_documents(docs: DataFrame, learn: Column, sample_size: int = SAMPLE_ROWS) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row.
 
     Words are what lies between ASCII white space, with A-Z in lower case, and
-    every text ends with one more token. The model learns from the rows where
+    every text ends with one more token. The model learns from all rows where
     ``learn`` holds. ``score`` is its log10 probability of the text,
     ``base_score`` that of word counts alone, with half a count added for every
     known word and one unknown; ``n_known`` counts the tokens that the training
     rows have. Null texts are empty. Repeated rows are scored, and learned from,
-    each time.
+    each time; an empty table gives no rows.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     training = docs.where("learn").select("doc_id", "text")
-    common, net = fit_in_one_task(sample_rows(training, "doc_id", sample_size), "doc_id", _train)
-    shared = docs.sparkSession.sparkContext.broadcast((common, net))
-    counted = (training.mapInArrow(lambda b: _count_common(b, shared.value[0]), "place long, n long")
-               .groupBy("place").agg(F.sum("n").alias("n")).collect())  # one row for each common word
-    counts = np.zeros(len(common) + 1, np.int64)
-    for row in counted:
-        counts[row["place"]] = row["n"]
-    total, others = int(counts.sum()), int(counts[-1])
-    tables = docs.sparkSession.sparkContext.broadcast(counts[:-1])
+    words = (training.select("text").mapInArrow(_count_words, "word long, n long")
+             .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
+    totals = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("all")).first()
+    distinct, total = totals["distinct"], totals["all"]
+    # A bounded table: the most common words with their counts.
+    top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    common, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    if not len(common):  # no training documents: one entry that no word has
+        common, counts = np.array([~END]), np.zeros(1, np.int64)
+    net = _trained(training, common[:HEAD])
+    shared = spark.sparkContext.broadcast((common, net))
+    tables = spark.sparkContext.broadcast(counts)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, net = shared.value
@@ -285,21 +317,13 @@ def score_documents(docs: DataFrame, learn: Column, sample_size: int = SAMPLE_RO
     scored = docs.mapInArrow(score, f"row long, doc_id {key}, learn boolean, n_tokens long, n_common long, "
                              "n_other long, common_logs double, other_logs double, network double, "
                              "rare array<long>").checkpoint()
-    # Rare words have few rows each, so a window over each of them stays small.
-    word = Window.partitionBy("word")
-    learned = F.sum(F.col("learn").cast("int")).over(word)
-    first = F.row_number().over(word.orderBy("row")) == 1
-    rare = (scored.select("row", "learn", F.explode("rare").alias("word"))
-            .select("row", learned.alias("n"), first.alias("first"))
-            .groupBy(F.col("row").alias("of")).agg(
-                F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"),
-                F.sum((F.col("n") > 0).cast("long")).alias("n_rare"),
-                F.sum((F.col("first") & (F.col("n") > 0)).cast("long")).alias("new"))).checkpoint()
-    known_common = int((counts[:-1] > 0).sum())
-    distinct = known_common + (rare.agg(F.sum("new")).first()[0] or 0)
-    frequent = int(counts[:min(HEAD, len(common))].sum())
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
+            .groupBy(F.col("row").alias("of")).agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
+                                                   F.count("n").alias("n_rare")))
+    known_head = int((counts[:HEAD] > 0).sum())
+    frequent = int(counts[:HEAD].sum())
     all_mass = total + 0.5 * (distinct + 1)
-    other_mass = total - frequent + 0.5 * (distinct - min(HEAD, known_common) + 1)
+    other_mass = total - frequent + 0.5 * (distinct - known_head + 1)
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
     return (scored.drop("rare").join(rare, F.col("row") == F.col("of"), "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),

@@ -1,7 +1,8 @@
 """Text operators against brute force on small made-up rows, odd ones included."""
 
-import os
+import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -33,6 +34,11 @@ def made_docs(spark, texts):
                                  "doc_id long, text string, component_id string, score double")
 
 
+def words_and_end(text):
+    """Lower-cased words between ASCII white space, and the end of the text."""
+    return [w.lower() for w in (text or "").encode().split()] + [b"\n"]
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -214,6 +220,20 @@ def test_language_model_beats_word_counts(spark):
                                           for i, t in enumerate([*texts, *ODD[:4]]) if i % 5 != 1)
 
 
+def test_word_counts_of_the_language_model_match_plain_ones(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["The", "the", "a", "É", "é", "x1"], k=draw.randint(0, 40))
+                      + [f"only{i}", f"pair{i // 2}"]) for i in range(60)] + ODD
+    learned = Counter(w for i, t in enumerate(texts) if i % 5 != 1 for w in words_and_end(t))
+    total, kinds = sum(learned.values()), len(learned)
+    for r in score_documents(made_docs(spark, texts), F.col("doc_id") % 5 != 1).collect():
+        own = words_and_end(texts[r["doc_id"]])
+        base = sum(math.log10((learned[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in own)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(w in learned for w in own), total)
+        assert math.isclose(r["base_score"], base, rel_tol=1e-9)
+    assert score_documents(made_docs(spark, ["a b"]), F.lit(False)).first()["n_known"] == 0
+
+
 def test_licenses_come_from_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", NOTICES["MIT"]), ("a/b/c/x.txt", "Plain words."), ("a/b/d/COPYING", NOTICES["GPL-3.0"]),
