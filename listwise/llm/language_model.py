@@ -259,6 +259,17 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
+def _common_words(words: DataFrame) -> DataFrame:
+    """The most common words: all above a count that at most ``COMMON_WORDS`` of them reach."""
+    size = F.floor(F.log2("n") * 16)
+    found, least = 0, None
+    for row in words.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # a few hundred
+        if (found := found + row["count"]) > COMMON_WORDS:
+            break
+        least = row["size"]
+    return words.where(size >= F.lit(least))
+
+
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row.
 
@@ -279,8 +290,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
              .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
     totals = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("all")).first()
     distinct, total = totals["distinct"], totals["all"]
-    # A bounded table: the most common words with their counts.
-    top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    top = _common_words(words).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     common, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     if not len(common):  # no training documents: one entry that no word has
         common, counts = np.array([~END]), np.zeros(1, np.int64)
