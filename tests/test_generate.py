@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listwise.operators import checks
 from listwise.operators import generate as gen
+from listwise.plans import queries
 
 AS_OF = dt.date(2026, 12, 1)
 SEED = 7
@@ -112,3 +113,10 @@ def test_generator_size_does_not_follow_the_mirrored_table(spark, tmp_path):
     spark.range(200_005).select("id").write.parquet(f"{tmp_path}/app_user.parquet")
     assert queries.gen_users(spark, str(tmp_path)).count() == 200_000
     assert queries.gen_users(spark, str(tmp_path), n=37).count() == 37
+
+
+def test_generated_columns_take_the_types_of_the_files(spark, tmp_path):
+    todos = spark.createDataFrame([(1, True, 2)], "id int, is_finished boolean, creator_id int")
+    todos.write.parquet(str(tmp_path / "app_todo.parquet"))
+    assert dict(queries.id_range(spark, str(tmp_path), 5).dtypes) == {"id": "int"}
+    assert dict(queries.gen_foreign_key(spark, str(tmp_path), 5).dtypes)["value"] == "int"
