@@ -1,12 +1,15 @@
-"""Rewriting accounts in all source tables: merged duplicates, and a copy without personal data."""
+"""Rewriting accounts in all source tables: merged duplicates, deleted unused ones, and a copy without
+personal data."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listwise.functions.dates import months_before
 from listwise.functions.texts import normalized
 from listwise.operators.generate import LIST_TITLES, TODO_NAMES
 from listwise.sources.tables import Sources
@@ -57,6 +60,49 @@ def merge_duplicate_accounts(sources: Sources, location: str) -> DataFrame:
                     F.coalesce("app_todo", F.lit(0)).alias("todos")))
 
 
+def delete_unused_accounts(sources: Sources, as_of: dt.date, location: str, months: int = 12) -> DataFrame:
+    """Delete accounts unused for ``months`` before ``as_of`` with what is theirs alone; returns them.
+
+    An account was last used when it registered, logged in or wrote a todo;
+    one without any of these times stays. Its todos go. Its lists go with all
+    their todos, unless a remaining account wrote in them: the one with the
+    smallest id then takes the list over. The remaining ``app_user``,
+    ``app_list`` and ``app_todo`` are written below ``location``.
+    """
+    users, lists, todos = sources.users, sources.lists, sources.todos
+    written = todos.groupBy("creator_id").agg(F.max("created_at").alias("_wrote"), F.count("*").alias("_todos"))
+    last_used = F.greatest("registration_dt", "last_login_dt", "_wrote")
+    unused = last_used < months_before(as_of, months).cast("timestamp_ntz")
+    accounts = (users.join(written, F.col("id") == F.col("creator_id"), "left")
+                .select(F.col("id").alias("user_id"), last_used.alias("last_used"),
+                        F.coalesce("_todos", F.lit(0)).alias("todos_deleted"),
+                        F.coalesce(unused, F.lit(False)).alias("_unused")).checkpoint())
+    deleted, remaining = accounts.where("_unused").drop("_unused"), accounts.where("not _unused")
+
+    left = lists.join(deleted, F.col("creator_id") == F.col("user_id")).select(F.col("id").alias("_list"), "user_id")
+    heirs = (todos.select("list_id", "creator_id").distinct()
+             .join(left, F.col("list_id") == F.col("_list"), "left_semi")
+             .join(remaining, F.col("creator_id") == F.col("user_id"), "left_semi")
+             .groupBy("list_id").agg(F.min("creator_id").alias("_heir")))
+    left = (left.join(heirs, F.col("_list") == F.col("list_id"), "left")
+            .select("_list", "_heir", F.col("user_id").alias("_owner")).checkpoint())
+
+    kept = {
+        "app_user": users.join(deleted, F.col("id") == F.col("user_id"), "left_anti"),
+        "app_list": (lists.join(left, F.col("id") == F.col("_list"), "left")
+                     .where("_list is null or _heir is not null")
+                     .withColumn("creator_id", F.coalesce("_heir", "creator_id")).select(lists.columns)),
+        "app_todo": (todos.join(deleted, F.col("creator_id") == F.col("user_id"), "left_anti")
+                     .join(left.where("_heir is null"), F.col("list_id") == F.col("_list"), "left_anti"))}
+    for name, rows in kept.items():
+        rows.write.parquet(f"{location}/{name}")
+    fates = left.groupBy("_owner").agg(F.count_if(F.col("_heir").isNull()).alias("_deleted"),
+                                       F.count("_heir").alias("_passed_on"))
+    return (deleted.join(fates, F.col("user_id") == F.col("_owner"), "left")
+            .select("user_id", "last_used", "todos_deleted", F.coalesce("_deleted", F.lit(0)).alias("lists_deleted"),
+                    F.coalesce("_passed_on", F.lit(0)).alias("lists_passed_on")))
+
+
 class Pseudonyms:
     """Replacements that only the secret links to a value: keyed SHA-256 with an inner and an outer key.
 

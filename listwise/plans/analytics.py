@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listwise.functions.dates import as_date, date_of, day_start, hours_between, week_start
 from listwise.functions.texts import normalized
-from listwise.operators.activity import active_days, created_between
+from listwise.operators.activity import active_days, calendar, created_between
 from listwise.operators.generate import TODO_NAMES
 from listwise.operators.graph import connected_components
 from listwise.operators.joins import lookup
@@ -191,3 +191,28 @@ def open_todo_backlog(todos: DataFrame, as_of: dt.date) -> DataFrame:
                  date_of(F.min("created_at")).alias("oldest_open_date"))
             .withColumn("oldest_open_age_days",
                         F.datediff(F.lit(t), "oldest_open_date").cast("int")))
+
+
+def todo_flow_series(todos: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Todos created, closed and still open for every date in [start, end].
+
+    A finished todo closes on its finish date, or on its creation date if the
+    finish time is missing or earlier. One pass counts both kinds of events per
+    date; what came before ``start`` counts on the day before it.
+    """
+    start, end = as_date(start), as_date(end)
+    before = start - dt.timedelta(days=1)
+    closed = F.when(F.col("is_finished"), date_of(F.greatest("created_at", "finished_at")))
+    events = F.array(*(F.struct(day.alias("day"), F.lit(made).alias("made"), F.lit(1 - made).alias("closed"))
+                       for day, made in ((date_of("created_at"), 1), (closed, 0))))
+    per_day = (created_between(todos, end_day=end + dt.timedelta(days=1)).select(F.inline(events))
+               .where("day is not null").groupBy(F.greatest("day", F.lit(before)).alias("_day"))
+               .agg(F.sum("made").alias("_made"), F.sum("closed").alias("_closed")))
+    # The window spans the calendar, not the data.
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    made, shut = F.coalesce("_made", F.lit(0)), F.coalesce("_closed", F.lit(0))
+    return (calendar(todos.sparkSession, before, (end - before).days + 1, "day")
+            .join(per_day, F.col("day") == F.col("_day"), "left")
+            .select("day", made.alias("created_todos"), shut.alias("closed_todos"),
+                    F.sum(made - shut).over(running).alias("open_todos"))
+            .where(F.col("day") >= F.lit(start)))

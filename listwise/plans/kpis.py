@@ -228,14 +228,14 @@ def daily_history(todos: DataFrame, start: dt.date, end: dt.date, days: int = 30
     n_dates = (end - start).days + 1
     spark = todos.sparkSession
     first_needed = start - dt.timedelta(days=days)
-    acts = with_previous_day(active_days(todos, end_day=end))
+    # Intervals of earlier days end before ``start``, so they change neither these nor the counts.
+    acts = with_previous_day(active_days(todos, first_needed, end))
     # mau intervals [lo, hi] of reporting dates, clamped to [start, end]
     lo = F.greatest(F.date_add("day", 1),
                     F.coalesce(F.date_add("prev_day", days + 1), F.date_add("day", 1)),
                     F.lit(start))
     hi = F.least(F.date_add("day", days), F.lit(end))
-    intervals = (acts.where(F.col("day") >= F.lit(first_needed))
-                 .select(lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi")))
+    intervals = (acts.select(lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi")))
     events = (intervals.select(F.col("_lo").alias("as_of"), F.lit(1).alias("_delta"))
               .unionByName(intervals.select(F.date_add("_hi", 1).alias("as_of"),
                                             F.lit(-1).alias("_delta")))

@@ -18,7 +18,7 @@ from listwise import schemas
 from listwise.functions import dates
 from listwise.operators import activity, checks, rollup, sketches
 from listwise.operators import generate as gen
-from listwise.plans import accounts, analytics, churn, jobs, kpis
+from listwise.plans import accounts, analytics, churn, imports, jobs, kpis, loading, segments
 from listwise.session import scratch_dir
 from listwise.sources import sinks
 from listwise.sources.tables import load_sources, read_stored, read_table
@@ -29,6 +29,8 @@ SNAPSHOT_DATE = dt.date(2026, 12, 1)
 HISTORY_START = dt.date(2024, 1, 1)
 # Seed of the generators when none is given.
 DEFAULT_SEED = 42
+# Last complete day of the snapshot.
+HISTORY_END = dt.date(2026, 11, 30)
 # Secret of the copy for development when none is given; choose another for data that leaves the cluster.
 DEFAULT_SECRET = "development copy"
 
@@ -265,6 +267,11 @@ def open_todo_backlog(spark: SparkSession, source_dir: str,
     return analytics.open_todo_backlog(read_table(spark, source_dir, "app_todo"), as_of)
 
 
+def todo_flow_series(spark: SparkSession, source_dir: str, start: dt.date = HISTORY_START,
+                     end: dt.date = HISTORY_END) -> DataFrame:
+    return analytics.todo_flow_series(read_table(spark, source_dir, "app_todo"), start, end)
+
+
 # Validation
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -461,6 +468,21 @@ def pseudonymize_sources(spark: SparkSession, source_dir: str, secret: str = DEF
     return accounts.pseudonymize(load_sources(spark, source_dir), secret, scratch_dir(spark, "pseudonyms"))
 
 
+def delete_unused_accounts(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPSHOT_DATE,
+                           months: int = 12) -> DataFrame:
+    return accounts.delete_unused_accounts(load_sources(spark, source_dir), as_of, scratch_dir(spark, "used"), months)
+
+
+def load_valid_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.load_valid_sources(load_sources(spark, source_dir), scratch_dir(spark, "valid"))
+
+
+def import_flat_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    records, lists = (read_table(spark, source_dir, name) for name in ("user_export", "list_export"))
+    return imports.import_exports(records, lists, src.users, src.lists, scratch_dir(spark, "import"))
+
+
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     export = read_table(spark, source_dir, "user_export")
     path = f"{scratch_dir(spark, 'csv')}/user_export"
@@ -507,3 +529,8 @@ def churn_risk_model(spark: SparkSession, source_dir: str,
                      as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     src = load_sources(spark, source_dir)
     return churn.churn_scores(src.todos, src.users, src.lists, as_of)
+
+
+def user_segments(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPSHOT_DATE, k: int = 4) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return segments.user_segments(src.users, src.todos, as_of, k)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listwise.operators import sketches
 from listwise.operators.graph import connected_components
-from listwise.plans import analytics, kpis
+from listwise.plans import analytics, churn, kpis
 from listwise.sources.tables import read_table
 
 from conftest import data_root
@@ -91,3 +91,14 @@ def test_components_with_a_hub_holding_most_edges(spark):
            connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert got == {k: min(n for n, c in expected.items() if c == v) for k, v in expected.items()}
     assert set(got.values()) == {7, 8000}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_churn_scores_rank_those_who_leave_first(spark, folder):
+    users, lists, todos = (read_table(spark, f"{data_root()}/{folder}", n) for n in ("app_user", "app_list", "app_todo"))
+    labels = {r["user_id"]: r["label"] for r in churn.churn_labels(todos, AS_OF).collect()}
+    scores = {r["user_id"]: r["churn_probability"] for r in churn.churn_scores(todos, users, lists, AS_OF).collect()}
+    assert scores.keys() == labels.keys()
+    left, stayed = ([scores[i] for i in labels if labels[i] == label] for label in (1.0, 0.0))
+    area = sum((a > b) + (a == b) / 2 for a in left for b in stayed) / (len(left) * len(stayed))
+    assert area >= 0.65

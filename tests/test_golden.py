@@ -130,3 +130,34 @@ def test_dashboard_and_weeks_without_enough_history(tables):
     assert row.avg_todos_per_user == kpis.avg_todos_per_user(
         users, todos, first_day).first().avg_todos_per_user == 0
     assert analytics.weekly_active_users(todos, dt.date(2024, 1, 26)).count() == 0
+
+
+def test_grouping_by_expressions_keeps_unknown_creators(spark, tables):
+    users, _, todos = tables
+    unknown = spark.createDataFrame([(98, "Call", dt.datetime(2024, 1, 5, 8), None, False, 42, 1),
+                                     (99, "Call", dt.datetime(2024, 1, 5, 9), None, False, None, 1)], todos.schema)
+    rows = rollup.group_by_expressions(todos.unionByName(unknown), users).collect()
+    found = {(r.user_id, r.date): (r.registration_dt, r.row_count) for r in rows}
+    assert len(found) == len(rows) == 13
+    assert found[1, D(2024, 1, 29)] == (dt.datetime(2024, 1, 1, 9), 3)
+    assert found[42, D(2024, 1, 5)] == found[None, D(2024, 1, 5)] == (None, 1)
+
+
+def test_first_todos_completion_and_backlog(tables):
+    users, lists, todos = tables
+    assert sorted(tuple(r) for r in analytics.time_to_first_todo(users, todos).collect()) == [
+        (1, D(2024, 1, 29), 28), (2, D(2024, 1, 30), 29), (3, D(2024, 1, 24), 0), (4, None, None), (5, D(2024, 1, 30), 0)]
+    assert {r.title: tuple(r)[1:] for r in analytics.completion_by_list_title(lists, todos).collect()} == {
+        "Grocery": (1, 3, 2, pytest.approx(200 / 3)), "Learn": (1, 4, 0, 0.0), "Meditate": (1, 5, 2, 40.0),
+        "Bake Cake": (1, 1, 0, 0.0), "Write Blog": (1, 0, 0, None)}
+    assert sorted(tuple(r) for r in analytics.open_todo_backlog(todos, GOLDEN_AS_OF).collect()) == [
+        (1, 2, D(2024, 1, 29), 32), (2, 1, D(2024, 1, 30), 31), (3, 3, D(2024, 1, 25), 36), (5, 2, D(2024, 1, 30), 31)]
+
+
+def test_retention_of_registration_weeks(tables):
+    users, _, todos = tables
+    rows = {(r.cohort_week, r.week_offset): (r.cohort_size, r.active_users)
+            for r in analytics.retention_cohorts(users, todos, D(2024, 2, 5)).collect()}
+    first, third, last = D(2024, 1, 1), D(2024, 1, 22), D(2024, 1, 29)
+    assert rows == {(first, n): (2, 2 if n == 4 else 0) for n in range(5)} | {
+        (third, 0): (1, 1), (third, 1): (1, 1), (last, 0): (1, 1)}
