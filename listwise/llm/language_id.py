@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listwise.llm.sampling import fit_in_one_task, sample_rows
+from listwise.llm.sampling import fit_in_one_task, sample_groups
 from listwise.llm.text import mix, split_words, sums_by_text, text_slices
 
 # Families of common languages by ISO 639-1 code; any other language is a family of its own.
@@ -159,14 +159,15 @@ def predict_languages(docs: DataFrame, learned: DataFrame,
     """doc_id, lang_pred and score (0 to 1) of every whole text.
 
     The machines learn from ``learned`` (doc_id, text, lang), at most about
-    ``sample_size`` of its rows with a language, chosen by id. Texts that are
+    ``sample_size`` of its rows with a language, chosen by id; rare languages
+    are learned from all their rows, the others from equally many. Texts that are
     null or have no letter are ``und`` with score 0, and so is every text if
     nothing could be learned. Repeated rows repeat in the result.
     """
     learned = (learned.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
                .select("doc_id", F.col("text").cast("string").alias("text"), "lang"))
     model = docs.sparkSession.sparkContext.broadcast(
-        fit_in_one_task(sample_rows(learned, "doc_id", sample_size), "doc_id", _train))
+        fit_in_one_task(sample_groups(learned, "doc_id", "lang", sample_size), "doc_id", _train))
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, machines, weights = model.value

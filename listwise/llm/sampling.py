@@ -26,6 +26,27 @@ def sample_rows(rows: DataFrame, key: str, most: int) -> DataFrame:
                       < int(parts * most / total))
 
 
+def fair_shares(sizes: dict[str, int], most: int) -> dict[str, int]:
+    """Rows for each group, ``most`` at most in all: small groups whole, the others alike."""
+    shares, left = {}, most
+    for done, (name, size) in enumerate(sorted(sizes.items(), key=lambda item: (item[1], item[0]))):
+        shares[name] = min(size, left // (len(sizes) - done))
+        left -= shares[name]
+    return shares
+
+
+def sample_groups(rows: DataFrame, key: str, group: str, most: int) -> DataFrame:
+    """About ``most`` of the rows, shared fairly among the values of ``group``, of which there are few."""
+    sizes = {r[group]: r["count"] for r in rows.groupBy(group).count().collect()}
+    if sum(sizes.values()) <= most:
+        return rows
+    parts = 1 << 40
+    rates = [(name, int(parts * share / sizes[name])) for name, share in fair_shares(sizes, most).items()]
+    limits = F.broadcast(rows.sparkSession.createDataFrame(rates, "_group string, _below long"))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(parts)) < F.col("_below")
+    return rows.join(limits, F.col(group) == F.col("_group")).where(drawn).select(rows.columns)
+
+
 def fit_in_one_task(sample: DataFrame, order: str,
                     fit: Callable[[Iterator[pa.RecordBatch]], Any]) -> Any:
     """The model that ``fit`` makes of a bounded sample, streamed through one task in hash order."""

@@ -2,8 +2,8 @@
 
 Candidates are grouped by length, and large groups are split into blocks; so
 are the queries. Each query first takes a lower bound for its k-th best score
-from one block of long vectors. In every other block that bound gives a least
-cosine: where no vector is long enough the block is skipped, and else either
+from one block of long vectors. It is then sent only to blocks whose longest
+vector can reach that bound. There the bound gives a least cosine, and either
 the short vectors are left out, or those whose value in the query's largest
 coordinate rules such a cosine out, whichever leaves fewer products to verify.
 """
@@ -112,7 +112,9 @@ def top_products(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFr
     ``vectors`` has vec_id and vector (array of whole numbers); the rows where
     ``is_query`` holds are searched against all others. Ties go to the smaller
     vec_id. Rows with a null id, a null or empty vector, or a null inside it
-    take no part, and vectors meet only those of their own dimension.
+    take no part, and vectors meet only those of their own dimension. A row
+    that repeats a vec_id is searched for and found like any other, except by
+    queries with that id. Without usable rows the result is empty.
     """
     checkpoint_root(vectors.sparkSession)
     size = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -120,12 +122,13 @@ def top_products(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFr
                           & ~F.exists("vector", lambda x: x.isNull()))
             .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>")
                     .alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
-                    F.size("vector").alias("width"),
+                    F.size("vector").alias("width"), F.sqrt(size).alias("length"),
                     F.floor(F.log2(F.greatest(size, F.lit(0.5)))).cast("int").alias("length_class"))
             .checkpoint())
     # A row for each dimension and power of two of the squared length: a small table by its nature.
     classes = sorted(rows.groupBy("width", "length_class").agg(
-        F.count("*").alias("rows"), F.sum(F.col("is_query").cast("long")).alias("queries")).collect())
+        F.count("*").alias("rows"), F.sum(F.col("is_query").cast("long")).alias("queries"),
+        F.max("length").alias("longest")).collect())
     if not classes:
         return (rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id",
                             F.lit(0).cast("long").alias("score")))
@@ -133,29 +136,34 @@ def top_products(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFr
     for width in sorted({c["width"] for c in classes}):
         own = [c for c in classes if c["width"] == width]
         parts = -(-sum(c["queries"] for c in own) // QUERY_ROWS) or 1
-        blocks = [(c["length_class"], -(-c["rows"] // BLOCK_ROWS)) for c in own]
-        total, at = sum(n for _, n in blocks), 0
-        for length_class, count in blocks:
-            layout.append((width, length_class, first, at, count, total, parts))
+        blocks = [(c["length_class"], -(-c["rows"] // BLOCK_ROWS), c["longest"]) for c in own]
+        total, at = sum(n for _, n, _ in blocks), 0
+        for length_class, count, longest in blocks:
+            layout.append((width, length_class, first, at, count, total, parts, longest))
             at += count
         seeds += [first + part * total + total - 1 for part in range(parts)]
         first += total * parts
     spark = vectors.sparkSession
     grid = F.broadcast(spark.createDataFrame(
-        layout, "width int, length_class int, first long, at long, count long, total long, parts long"))
+        layout, "width int, length_class int, first long, at long, count long, total long, parts long, "
+                "longest double"))
     placed = rows.join(grid, ["width", "length_class"])
     share = F.xxhash64("vec_id")
     candidates = placed.select("vec_id", "vector", F.explode(F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
         lambda part: F.col("first") + part * F.col("total") + F.col("at") + F.pmod(share, "count")))
         .alias("block"))
-    queries = placed.where("is_query").select("vec_id", "vector", F.explode(F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("total") - 1),
-        lambda block: F.col("first") + F.pmod(share, "parts") * F.col("total") + block)).alias("block"))
+    row = F.col("first") + F.pmod(share, "parts") * F.col("total")
+    queries = placed.where("is_query").select("vec_id", "vector", "width", "length", "total", row.alias("row"))
     unbound = F.lit(-(1 << 62)).cast("long").alias("bound")
-    in_seed = F.col("block").isin(seeds)
-    bounds = (_top_rows(queries.where(in_seed).select("*", unbound), candidates.where(in_seed), top)
+    seeded = queries.select("vec_id", "vector", (F.col("row") + F.col("total") - 1).alias("block"), unbound)
+    bounds = (_top_rows(seeded, candidates.where(F.col("block").isin(seeds)), top)
               .where(F.col("rank") == top).select(F.col("query_id").alias("of"), "score"))
+    # Blocks of one length class share its longest vector, which no inner product can outreach.
+    in_reach = F.col("bound") <= F.col("length") * F.col("longest") * (1 + SLACK)
     bounded = (queries.join(bounds, F.col("vec_id") == F.col("of"), "left")
-               .select("vec_id", "vector", "block", F.coalesce("score", unbound).alias("bound")))
+               .select("vec_id", "vector", "width", "length", "row", F.coalesce("score", unbound).alias("bound"))
+               .join(grid.select("width", "at", "count", "longest"), "width").where(in_reach)
+               .select("vec_id", "vector", F.explode(F.sequence(
+                   F.col("row") + F.col("at"), F.col("row") + F.col("at") + F.col("count") - 1)).alias("block"), "bound"))
     return _top_rows(bounded, candidates, top).select("query_id", "rank", "vec_id", "score")

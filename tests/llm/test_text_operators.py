@@ -1,5 +1,6 @@
 """Text operators against brute force on small made-up rows, odd ones included."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -16,8 +17,9 @@ from listwise.llm.language_id import predict_languages
 from listwise.llm.language_model import score_documents
 from listwise.llm.licenses import NOTICES, TEXTS, license_templates, scan_licenses
 from listwise.llm.line_dedup import dedup_lines, within_edits
-from listwise.llm.packing import pack_documents
+from listwise.llm.packing import OpenSequences, pack_documents
 from listwise.llm.quality import drop_low_quality, quality_scores
+from listwise.llm.sampling import fair_shares, sample_groups
 from listwise.llm.simhash import keep_one_of_each, near_duplicates
 from listwise.llm.text import tokenizer_file
 from listwise.llm.token_counts import apply_edits, token_index
@@ -82,6 +84,27 @@ def test_packing_is_gapless_and_keeps_every_token(spark):
     assert sum(n for _, n in by_doc[6]) == 30_001 and by_doc[0] == [(0, 1)]
 
 
+def test_pieces_go_where_they_leave_the_least_room():
+    draw, capacity, most = random.Random(6), 50, 5
+    bins = OpenSequences(capacity, most, itertools.count())
+    spaces, begun = {}, 0  # free space of the open sequences
+    for _ in range(3000):
+        length = draw.randint(1, capacity)
+        sequence, offset = bins.place(length)
+        fitting = [space for space in spaces.values() if space >= length]
+        if fitting:
+            assert capacity - offset == spaces.pop(sequence) == min(fitting)
+        else:
+            assert (sequence, offset) == (begun, 0)
+            begun += 1
+        if left := capacity - offset - length:
+            if len(spaces) == most:  # the fullest closes; of several, the one opened last
+                fullest = min(spaces.values())
+                gone = [s for s, space in spaces.items() if space == fullest]
+                spaces.pop(gone[-1])
+            spaces[sequence] = left
+
+
 def test_edits_keep_token_counts_exact(spark):
     path, draw = tokenizer_file(VOCABULARY), random.Random(1)
     library, texts, rows = Tokenizer.from_file(path), {}, []
@@ -209,6 +232,25 @@ def test_classifiers_learn_on_small_rows_and_take_odd_ones(spark):
     assert drop_low_quality(odd, docs).columns == odd.columns
 
 
+def test_rare_languages_are_sampled_whole(spark):
+    assert fair_shares({"a": 3, "b": 100, "c": 1000}, 63) == {"a": 3, "b": 30, "c": 30}
+    rows = [(i, "rare" if i % 1000 == 0 else "en" if i % 3 else "de") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string")
+    found = {r["lang"]: r["count"] for r in sample_groups(docs, "doc_id", "lang", 1000).groupBy("lang").count().collect()}
+    assert found["rare"] == 6 and all(400 < found[lang] < 600 for lang in ("en", "de"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_classifiers_on_documents_they_have_not_seen(spark, data_dir, folder):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{folder}/{n}.parquet") for n in ("documents", "labels"))
+    seen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
+    found = predict_languages(docs, docs.where(seen)).where(~seen).join(docs.select("doc_id", "lang"), "doc_id")
+    found = found.where("lang is not null and lang_pred <> 'und'")
+    assert found.where("lang_pred = lang").count() >= 0.97 * found.count() > 0
+    scored = quality_scores(docs, labels.where(seen)).where(~seen).join(labels, "doc_id").where("quality is not null")
+    assert scored.where("predicted = quality").count() >= 0.95 * scored.count() > 0
+
+
 def test_language_model_beats_word_counts(spark):
     texts = ["ab cd ef gh " * 200, "one two three four " * 150] * 60
     docs = made_docs(spark, [*texts, *ODD[:4]])

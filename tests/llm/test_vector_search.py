@@ -3,9 +3,16 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from listwise.llm import vector_search
 from listwise.llm.vector_search import top_products
 
 
+def test_few_blocks_of_many_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 3)
+    test_top_products_match_brute_force(spark)
+
+
 def test_top_products_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = (draw.normal(0, 20, (600, 8)) * draw.choice([0.1, 1, 30], (600, 1))).astype(int)
