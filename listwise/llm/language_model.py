@@ -36,7 +36,7 @@ ENDINGS = 256
 COMMON_WORDS = 1 << 17
 STREAMS, WINDOW = 256, 16
 STREAM_TOKENS = 256  # at least, so that few texts give many small steps
-SCORE_WINDOW = 64
+SCORE_TOKENS = 1 << 13  # whose words are looked up together
 RATE = 0.08
 SLICE = 4 << 20
 END = hash_strings(pa.array([""]))[0]
@@ -87,86 +87,100 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _step(net: Network, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, and what backpropagation needs: gates, candidate and its recurrent part."""
-    own, carried = net.inputs[given], state @ net.recurrent
+def _step(net: Network, own: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next state, and what backpropagation needs: gates, candidate and its recurrent part.
+
+    ``own`` has the rows of ``net.inputs`` that belong to the words given.
+    """
+    carried = state @ net.recurrent
     gates = _sigmoid(own[:, :2 * UNITS] + carried[:, :2 * UNITS])
     part = carried[:, 2 * UNITS:]
     new = np.tanh(own[:, 2 * UNITS:] + gates[:, UNITS:] * part)
     return new + gates[:, :UNITS] * (state - new), gates, new, part
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+# From here to the gradients each column belongs to one word, which keeps sums over classes fast.
+
+
+def _log_chance(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of the chosen row in each column."""
+    logits = logits - logits.max(axis=0)
+    return logits[chosen, np.arange(len(chosen))] - np.log(np.exp(logits).sum(axis=0))
+
+
+def _error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Gradient of the negative log-probability of the chosen row in each column."""
+    chance = np.exp(logits - logits.max(axis=0))
+    chance /= chance.sum(axis=0)
+    chance[chosen, np.arange(len(chosen))] -= 1
+    return chance
 
 
 def _with_one(states: np.ndarray) -> np.ndarray:
-    return np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
+    return np.concatenate([states.T, np.ones((1, len(states)), np.float32)])
 
 
-def _by_class(places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class of frequent words with the indexes of its words."""
-    order = np.argsort(places, kind="stable")
+def _by_class(places: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The indexes of all frequent words, sorted by class, and where in them each class lies."""
+    order = np.argsort(places.astype(np.int16), kind="stable")  # 16 bits sort several times faster
     edges = np.searchsorted(places[order], np.arange(CLASSES + 1) * CLASS_WORDS)
-    for k in np.flatnonzero(np.diff(edges)):
-        yield int(k), order[edges[k]:edges[k + 1]]
+    order, edges = order[edges[0]:], edges - edges[0]
+    return order, [(int(k), slice(edges[k], edges[k + 1])) for k in np.flatnonzero(np.diff(edges))]
 
 
 def _log_likelihood(net: Network, states: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Log-probability of each word's class, and of the word within it if it is frequent."""
     states = _with_one(states)
-    classes = np.where(places < 0, CLASSES, places // CLASS_WORDS)
-    found = _log_softmax(states @ net.classes)[np.arange(len(places)), classes]
-    for k, own in _by_class(places):
-        inner = _log_softmax(states[own] @ net.words[k])
-        found[own] += inner[np.arange(len(own)), places[own] % CLASS_WORDS]
+    found = _log_chance(net.classes.T @ states, np.where(places < 0, CLASSES, places // CLASS_WORDS))
+    order, classes = _by_class(places)
+    states, within = states[:, order], places[order] % CLASS_WORDS
+    for k, own in classes:
+        found[order[own]] += _log_chance(net.words[k].T @ states[:, own], within[own])
     return found
 
 
 def _slopes(net: Network, states: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Gradients of the negative log-likelihood for states, class weights and word weights."""
     states = _with_one(states)
-    classes = np.where(places < 0, CLASSES, places // CLASS_WORDS)
-    error = np.exp(_log_softmax(states @ net.classes))
-    error[np.arange(len(places)), classes] -= 1
-    back, words = error @ net.classes.T, np.zeros_like(net.words)
-    for k, own in _by_class(places):
-        inner = np.exp(_log_softmax(states[own] @ net.words[k]))
-        inner[np.arange(len(own)), places[own] % CLASS_WORDS] -= 1
-        words[k] = states[own].T @ inner
-        back[own] += inner @ net.words[k].T
-    return back[:, :-1], states.T @ error, words
+    error = _error(net.classes.T @ states, np.where(places < 0, CLASSES, places // CLASS_WORDS))
+    back, class_slopes, words = error.T @ net.classes[:-1].T, states @ error.T, np.zeros_like(net.words)
+    order, classes = _by_class(places)
+    states, within = states[:, order], places[order] % CLASS_WORDS
+    for k, own in classes:
+        error = _error(net.words[k].T @ states[:, own], within[own])
+        words[k] = states[:, own] @ error.T
+        back[order[own]] += error.T @ net.words[k][:-1].T
+    return back, class_slopes, words
 
 
 def _window_gradient(net: Network, given: np.ndarray, wanted: np.ndarray, fresh: np.ndarray,
                      state: np.ndarray) -> tuple[np.ndarray, Network, np.ndarray]:
     """Gradient over one window of all streams, its ``inputs`` only for the rows that come first, and
     the state after the window. The state restarts where ``fresh``."""
-    kept = []
+    shape = (*given.shape, UNITS)
+    own, carries = net.inputs[given], (~fresh[..., None]).astype(np.float32)
+    before, states, new, part = (np.empty(shape, np.float32) for _ in range(4))
+    gates = np.empty((*given.shape, 2 * UNITS), np.float32)
     for t in range(len(given)):
-        before = np.where(fresh[t][:, None], np.float32(0), state)
-        state, *rest = _step(net, given[t], before)
-        kept.append((before, state, *rest))
-    outputs = np.concatenate([k[1] for k in kept])
-    back, classes, words = _slopes(net, outputs, wanted.ravel())
-    back = back.reshape(len(given), -1, UNITS)
-    recurrent, flow = np.zeros_like(net.recurrent), np.zeros_like(state)
-    own = np.zeros((len(given), given.shape[1], 3 * UNITS), np.float32)
+        before[t] = state * carries[t]
+        state, gates[t], new[t], part[t] = _step(net, own[t], before[t])
+        states[t] = state
+    flows, classes, words = _slopes(net, states.reshape(-1, UNITS), wanted.ravel())
+    flows = flows.reshape(shape)
+    keep, reset = gates[..., :UNITS], gates[..., UNITS:]
+    inner = (1 - keep) * (1 - new ** 2)
+    # How a step's state follows the three parts of what its recurrent weights add up.
+    effects = np.stack([(before - new) * keep * (1 - keep), inner * part * reset * (1 - reset), inner * reset], axis=2)
+    slopes, flow = np.empty_like(effects), np.zeros_like(state)
     for t in range(len(given) - 1, -1, -1):
-        before, _, gates, new, part = kept[t]
-        keep, reset = gates[:, :UNITS], gates[:, UNITS:]
-        flow = flow + back[t]
-        inner = flow * (1 - keep) * (1 - new ** 2)
-        own[t] = np.concatenate([flow * (before - new) * keep * (1 - keep),
-                                 inner * part * reset * (1 - reset), inner], axis=1)
-        carried = own[t].copy()
-        carried[:, 2 * UNITS:] *= reset
-        recurrent += before.T @ carried
-        flow = np.where(fresh[t][:, None], np.float32(0), flow * keep + carried @ net.recurrent.T)
-    order = np.argsort(given, axis=None, kind="stable")
+        flows[t] += flow
+        np.multiply(flows[t][:, None], effects[t], out=slopes[t])
+        flow = (flows[t] * keep[t] + slopes[t].reshape(-1, 3 * UNITS) @ net.recurrent.T) * carries[t]
+    recurrent = before.reshape(-1, UNITS).T @ slopes.reshape(-1, 3 * UNITS)
+    slopes[:, :, 2] = flows * inner  # the reset gate does not touch the word's own part
+    order = np.argsort(given.astype(np.int16), axis=None, kind="stable")
     rows, starts = np.unique(given.ravel()[order], return_index=True)
-    inputs = np.add.reduceat(own.reshape(-1, 3 * UNITS)[order], starts)
+    inputs = np.add.reduceat(slopes.reshape(-1, 3 * UNITS)[order], starts)
     return rows, Network(inputs, recurrent, classes, words), state
 
 
@@ -228,28 +242,30 @@ def _trained(training: DataFrame, frequent: np.ndarray) -> Network:
 
 
 def _score_texts(net: Network, tokens: Tokens, places: np.ndarray) -> np.ndarray:
-    """Each text's log-likelihood but for the words within the class of the others."""
-    sizes = np.diff(tokens.bounds)
-    order = np.argsort(-sizes, kind="stable")
-    starts, sizes = tokens.bounds[:-1][order], sizes[order]
-    given = np.where(places < 0, HEAD + tokens.endings, places)
-    end = given[tokens.bounds[1] - 1]
-    totals = np.zeros(len(order))
-    state = np.zeros((len(order), UNITS), np.float32)
-    for first in range(0, int(sizes[0]), SCORE_WINDOW):
-        states, wanted, owners = [], [], []
-        for t in range(first, min(first + SCORE_WINDOW, int(sizes[0]))):
-            active = int(np.searchsorted(-sizes, -t, side="left"))
-            at = starts[:active] + t
-            state = _step(net, given[at - 1] if t else np.full(active, end), state[:active])[0]
-            states.append(state)
-            wanted.append(places[at])
-            owners.append(np.arange(active))
-        found = _log_likelihood(net, np.concatenate(states), np.concatenate(wanted))
-        totals += np.bincount(np.concatenate(owners), found, minlength=len(totals))
-    result = np.empty(len(order))
-    result[order] = totals
-    return result
+    """Each text's log-likelihood but for the words within the class of the others.
+
+    All texts advance together, the longest first, so those that go on are always the first ones.
+    """
+    starts, sizes = tokens.bounds[:-1], np.diff(tokens.bounds)
+    rank = np.empty(len(sizes), np.int64)
+    rank[np.argsort(-sizes, kind="stable")] = np.arange(len(sizes))
+    active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
+    edges = np.concatenate([[0], np.cumsum(active)])
+    slots = edges[np.arange(len(places)) - np.repeat(starts, sizes)] + np.repeat(rank, sizes)
+    codes = np.where(places < 0, HEAD + tokens.endings, places)
+    before = np.roll(codes, 1)
+    before[starts] = codes[-1]  # every text begins after an end
+    given, wanted = np.empty_like(before), np.empty_like(places)
+    given[slots], wanted[slots] = before, places
+    found = np.empty(len(places))
+    state, waiting, done = np.zeros((len(sizes), UNITS), np.float32), [], 0
+    for start, end in zip(edges[:-1], edges[1:]):
+        state = _step(net, net.inputs[given[start:end]], state[:end - start])[0]
+        waiting.append(state)
+        if end - done >= SCORE_TOKENS or end == len(places):
+            found[done:end] = _log_likelihood(net, np.concatenate(waiting), wanted[done:end])
+            waiting, done = [], end
+    return np.add.reduceat(found[slots], starts)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
