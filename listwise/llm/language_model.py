@@ -39,6 +39,7 @@ STREAM_TOKENS = 256  # at least, so that few texts give many small steps
 SCORE_TOKENS = 1 << 13  # whose words are looked up together
 RATE = 0.08
 SLICE = 4 << 20
+SCORE_SLICE = 8 << 20  # more texts advance together, so that each step costs less a word
 END = hash_strings(pa.array([""]))[0]
 HEAD = CLASSES * CLASS_WORDS
 
@@ -53,21 +54,26 @@ class Network(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """Hashes of all words, each text's last followed by the end, and a code for its ending."""
+    """All words of some texts, each text's last followed by the end.
 
-    hashes: np.ndarray
+    ``codes`` are places in ``words`` and ``endings``: the hashes of the distinct
+    words, the end's last, and codes for their last letters.
+    """
+
+    codes: np.ndarray
+    words: np.ndarray
     endings: np.ndarray
     bounds: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> Tokens:
     codes, names, bounds = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
-    hashes = hash_strings(names) if len(names) else np.zeros(0, np.uint64)
-    last = pc.binary_slice(names.cast(pa.binary()), -3) if len(names) else pa.array([], pa.binary())
-    endings = mix(hash_strings(last)) % np.uint64(ENDINGS) if len(names) else hashes
-    ends = bounds[1:]
-    return Tokens(np.insert(hashes[codes], ends, END), np.insert(endings[codes].astype(np.int64), ends, 0),
-                  bounds + np.arange(len(bounds)))
+    words = endings = np.zeros(0, np.uint64)
+    if len(names):
+        words = hash_strings(names)
+        endings = mix(hash_strings(pc.binary_slice(names.cast(pa.binary()), -3))) % np.uint64(ENDINGS)
+    return Tokens(np.insert(codes.astype(np.int64), bounds[1:], len(words)), np.append(words, END),
+                  np.append(endings.astype(np.int64), 0), bounds + np.arange(len(bounds)))
 
 
 class Places:
@@ -78,28 +84,29 @@ class Places:
         self._sorted = hashes[self._order]
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
-        distinct, where = np.unique(hashes, return_inverse=True)
-        at = np.minimum(np.searchsorted(self._sorted, distinct), len(self._sorted) - 1)
-        return np.where(self._sorted[at] == distinct, self._order[at], -1)[where]
+        at = np.minimum(np.searchsorted(self._sorted, hashes), len(self._sorted) - 1)
+        return np.where(self._sorted[at] == hashes, self._order[at], -1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _step(net: Network, own: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, and what backpropagation needs: gates, candidate and its recurrent part.
+# Below, each column of a matrix belongs to one word, so that numpy's inner loops are long.
 
-    ``own`` has the rows of ``net.inputs`` that belong to the words given.
-    """
-    carried = state @ net.recurrent
-    gates = _sigmoid(own[:, :2 * UNITS] + carried[:, :2 * UNITS])
-    part = carried[:, 2 * UNITS:]
-    new = np.tanh(own[:, 2 * UNITS:] + gates[:, UNITS:] * part)
-    return new + gates[:, :UNITS] * (state - new), gates, new, part
+
+def _inputs(net: Network, given: np.ndarray) -> np.ndarray:
+    """What the given words add to gates and candidate."""
+    return np.ascontiguousarray(np.swapaxes(net.inputs[given], -1, -2))
 
 
-# From here to the gradients each column belongs to one word, which keeps sums over classes fast.
+def _step(net: Network, own: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next state, and what backpropagation needs: gates, candidate and its recurrent part."""
+    carried = net.recurrent.T @ state
+    gates = _sigmoid(own[:2 * UNITS] + carried[:2 * UNITS])
+    part = carried[2 * UNITS:]
+    new = np.tanh(own[2 * UNITS:] + gates[UNITS:] * part)
+    return new + gates[:UNITS] * (state - new), gates, new, part
 
 
 def _log_chance(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -117,7 +124,7 @@ def _error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 
 def _with_one(states: np.ndarray) -> np.ndarray:
-    return np.concatenate([states.T, np.ones((1, len(states)), np.float32)])
+    return np.concatenate([states, np.ones((1, states.shape[1]), np.float32)])
 
 
 def _by_class(places: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -157,30 +164,33 @@ def _window_gradient(net: Network, given: np.ndarray, wanted: np.ndarray, fresh:
                      state: np.ndarray) -> tuple[np.ndarray, Network, np.ndarray]:
     """Gradient over one window of all streams, its ``inputs`` only for the rows that come first, and
     the state after the window. The state restarts where ``fresh``."""
-    shape = (*given.shape, UNITS)
-    own, carries = net.inputs[given], (~fresh[..., None]).astype(np.float32)
-    before, states, new, part = (np.empty(shape, np.float32) for _ in range(4))
-    gates = np.empty((*given.shape, 2 * UNITS), np.float32)
-    for t in range(len(given)):
+    steps, streams = given.shape
+    own, carries = _inputs(net, given), (~fresh).astype(np.float32)
+    before, new, part = (np.empty((steps, UNITS, streams), np.float32) for _ in range(3))
+    gates = np.empty((steps, 2 * UNITS, streams), np.float32)
+    states = np.empty((UNITS, steps, streams), np.float32)
+    for t in range(steps):
         before[t] = state * carries[t]
         state, gates[t], new[t], part[t] = _step(net, own[t], before[t])
-        states[t] = state
-    flows, classes, words = _slopes(net, states.reshape(-1, UNITS), wanted.ravel())
-    flows = flows.reshape(shape)
-    keep, reset = gates[..., :UNITS], gates[..., UNITS:]
-    inner = (1 - keep) * (1 - new ** 2)
+        states[:, t] = state
+    back, classes, words = _slopes(net, states.reshape(UNITS, -1), wanted.ravel())
+    flows = np.ascontiguousarray(back.reshape(steps, streams, UNITS).swapaxes(1, 2))
+    keep, reset = gates[:, :UNITS], gates[:, UNITS:]
+    inner = (1 - keep) * (1 - new * new)
     # How a step's state follows the three parts of what its recurrent weights add up.
-    effects = np.stack([(before - new) * keep * (1 - keep), inner * part * reset * (1 - reset), inner * reset], axis=2)
-    slopes, flow = np.empty_like(effects), np.zeros_like(state)
-    for t in range(len(given) - 1, -1, -1):
+    slopes = np.stack([(before - new) * keep * (1 - keep), inner * part * reset * (1 - reset), inner * reset], axis=1)
+    recurrent, flow = np.zeros_like(net.recurrent), np.zeros_like(state)
+    for t in range(steps - 1, -1, -1):
         flows[t] += flow
-        np.multiply(flows[t][:, None], effects[t], out=slopes[t])
-        flow = (flows[t] * keep[t] + slopes[t].reshape(-1, 3 * UNITS) @ net.recurrent.T) * carries[t]
-    recurrent = before.reshape(-1, UNITS).T @ slopes.reshape(-1, 3 * UNITS)
-    slopes[:, :, 2] = flows * inner  # the reset gate does not touch the word's own part
+        slopes[t] *= flows[t]
+        slope = slopes[t].reshape(-1, streams)
+        recurrent += before[t] @ slope.T
+        flow = (flows[t] * keep[t] + net.recurrent @ slope) * carries[t]
+    slopes[:, 2] = flows * inner  # the reset gate does not touch the word's own part
+    by_word = slopes.reshape(steps, -1, streams).swapaxes(1, 2).reshape(-1, 3 * UNITS)
     order = np.argsort(given.astype(np.int16), axis=None, kind="stable")
     rows, starts = np.unique(given.ravel()[order], return_index=True)
-    inputs = np.add.reduceat(slopes.reshape(-1, 3 * UNITS)[order], starts)
+    inputs = np.add.reduceat(by_word[order], starts)
     return rows, Network(inputs, recurrent, classes, words), state
 
 
@@ -201,24 +211,24 @@ def _train(batches: Iterable[pa.RecordBatch], net: Network, frequent: np.ndarray
     squares = Network(*(np.full_like(w, 1e-3) for w in net))
     for batch in text_slices(batches, most=SLICE):
         tokens = _tokens(batch.column("text"))
-        hashes = np.concatenate([[END], tokens.hashes])
-        places = table.of(hashes)
-        given = np.where(places < 0, HEAD + np.concatenate([[0], tokens.endings]), places)
-        streams = min(STREAMS, -(-len(tokens.hashes) // STREAM_TOKENS))
-        length = -(-len(tokens.hashes) // streams)
+        end = len(tokens.words) - 1
+        codes, places = np.concatenate([[end], tokens.codes]), table.of(tokens.words)
+        given, places = np.where(places < 0, HEAD + tokens.endings, places)[codes], places[codes]
+        streams = min(STREAMS, -(-len(tokens.codes) // STREAM_TOKENS))
+        length = -(-len(tokens.codes) // streams)
         # The streams cover every token; the last ones overlap by less than a stream.
-        starts = np.minimum(np.arange(streams) * length, len(tokens.hashes) - length)
-        state = np.zeros((streams, UNITS), np.float32)
+        starts = np.minimum(np.arange(streams) * length, len(tokens.codes) - length)
+        state = np.zeros((UNITS, streams), np.float32)
         for first in range(0, length, WINDOW):
             at = starts + np.arange(first, min(first + WINDOW, length))[:, None]
-            rows, slopes, state = _window_gradient(net, given[at], places[at + 1], hashes[at] == END, state)
+            rows, slopes, state = _window_gradient(net, given[at], places[at + 1], codes[at] == end, state)
             for name, slope in zip(Network._fields, slopes):
                 own = rows if name == "inputs" else slice(None)
                 weight, square = getattr(net, name), getattr(squares, name)
                 slope = slope / streams
                 square[own] += slope ** 2
                 weight[own] -= RATE * slope / np.sqrt(square[own])
-        seen += len(tokens.hashes)
+        seen += len(tokens.codes)
     if seen:
         yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([pickle.dumps(net)], pa.binary())],
                                          names=["tokens", "net"])
@@ -252,27 +262,31 @@ def _score_texts(net: Network, tokens: Tokens, places: np.ndarray) -> np.ndarray
     active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
     edges = np.concatenate([[0], np.cumsum(active)])
     slots = edges[np.arange(len(places)) - np.repeat(starts, sizes)] + np.repeat(rank, sizes)
-    codes = np.where(places < 0, HEAD + tokens.endings, places)
+    codes = np.where(places < 0, HEAD + tokens.endings[tokens.codes], places)
     before = np.roll(codes, 1)
     before[starts] = codes[-1]  # every text begins after an end
     given, wanted = np.empty_like(before), np.empty_like(places)
     given[slots], wanted[slots] = before, places
     found = np.empty(len(places))
-    state, waiting, done = np.zeros((len(sizes), UNITS), np.float32), [], 0
-    for start, end in zip(edges[:-1], edges[1:]):
-        state = _step(net, net.inputs[given[start:end]], state[:end - start])[0]
-        waiting.append(state)
-        if end - done >= SCORE_TOKENS or end == len(places):
-            found[done:end] = _log_likelihood(net, np.concatenate(waiting), wanted[done:end])
-            waiting, done = [], end
+    state, first = np.zeros((UNITS, len(sizes)), np.float32), 0
+    while first < len(active):
+        last = max(first + 1, int(np.searchsorted(edges, edges[first] + SCORE_TOKENS, side="right")) - 1)
+        block = slice(edges[first], edges[last])
+        own, states = _inputs(net, given[block]), []
+        for start, end in zip(edges[first:last] - edges[first], edges[first + 1:last + 1] - edges[first]):
+            state = _step(net, own[:, start:end], state[:, :end - start])[0]
+            states.append(state)
+        found[block] = _log_likelihood(net, np.concatenate(states, axis=1), wanted[block])
+        first = last
     return np.add.reduceat(found[slots], starts)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs in a slice of texts."""
     for batch in text_slices(batches, most=SLICE):
-        words, counts = np.unique(_tokens(batch.column("text")).hashes, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+        tokens = _tokens(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([pa.array(tokens.words.view(np.int64)), pa.array(np.bincount(tokens.codes))],
+                                         names=["word", "n"])
 
 
 def _common_words(words: DataFrame) -> DataFrame:
@@ -318,9 +332,9 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         common, net = shared.value
         logs, table = np.log10(tables.value + 0.5), Places(common)
         rows = count(TaskContext.get().partitionId() << 40)
-        for batch in text_slices(batches, most=SLICE):
+        for batch in text_slices(batches, most=SCORE_SLICE):
             tokens = _tokens(batch.column("text"))
-            places = table.of(tokens.hashes)
+            places = table.of(tokens.words)[tokens.codes]
             frequent = np.where(places < HEAD, places, -1)
             bounds, rare = tokens.bounds, places < 0
             own = np.where(rare, 0, logs[places])
@@ -335,7 +349,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
                 "other_logs": pa.array(sums_by_text(np.where(frequent < 0, own, 0), bounds)),
                 "network": pa.array(_score_texts(net, tokens, frequent) / np.log(10)),
                 "rare": pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()),
-                                                 pa.array(tokens.hashes[rare].view(np.int64))),
+                                                 pa.array(tokens.words[tokens.codes[rare]].view(np.int64))),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
