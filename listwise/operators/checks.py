@@ -179,22 +179,44 @@ def todo_row_checks(todos: DataFrame, users: DataFrame, lists: DataFrame) -> Dat
     return base.join(repeated, base["id"] == repeated["_rid"], "left")
 
 
+def misplaced_todos(todos: DataFrame, users: DataFrame, lists: DataFrame) -> DataFrame:
+    """Todos with an unknown list or creator (``relation``, ``missing_id``) or a broken time ``rule``.
+
+    Lists and creators are looked up apart, each with no more of a todo than its
+    rules need, so the shuffles stay narrow however wide the todos are.
+    """
+    known_lists = lists.select(F.col("id").alias("_key"), F.col("created_at").alias("_list_created"))
+    logins = users.select(F.col("id").alias("_key"), F.col("last_login_dt").alias("_login"))
+    in_lists = (todos.where(F.col("list_id").isNotNull())
+                .select("id", F.col("list_id").alias("missing_id"), "created_at")
+                .join(known_lists, F.col("missing_id") == F.col("_key"), "left")
+                .select("id", "missing_id", F.when(F.col("_key").isNull(), F.lit("todo_list")).alias("relation"),
+                        F.when(F.col("created_at") < F.col("_list_created"), F.lit("todo_before_list"))
+                        .alias("rule")))
+    by_creators = (todos.where(F.col("creator_id").isNotNull())
+                   .select("id", F.col("creator_id").alias("missing_id"),
+                           F.greatest("created_at", "finished_at").alias("_latest"))
+                   .join(logins, F.col("missing_id") == F.col("_key"), "left")
+                   .select("id", "missing_id",
+                           F.when(F.col("_key").isNull(), F.lit("todo_creator")).alias("relation"),
+                           F.when(F.col("_latest") > F.col("_login"), F.lit("todo_after_creator_login"))
+                           .alias("rule")))
+    finished_early = (todos.where(F.col("finished_at") < F.col("created_at"))
+                      .select("id", F.lit(None).alias("missing_id"), F.lit(None).alias("relation"),
+                              F.lit("todo_finished_before_created").alias("rule")))
+    return (_union_all([in_lists, by_creators, finished_early])
+            .where(F.col("relation").isNotNull() | F.col("rule").isNotNull()))
+
+
 def validation_report(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     """Every violation of the six checks as (check_name, rule, violations); empty when clean.
 
-    Account and list checks run on those (smaller) tables. NULLs are counted in
-    a plain pass over the todos; every other todo check is derived from the rows
-    that one pass (``todo_row_checks``) finds to break a rule. Only these are
-    stored, without their texts.
+    NULLs, repeated ids and long texts are found in plain passes over each
+    table. Only the todos that ``misplaced_todos`` finds are stored, without
+    their texts.
     """
     users, lists, todos = tables["app_user"], tables["app_list"], tables["app_todo"]
-    no_creator = F.col("creator_id").isNotNull() & F.col("_uid").isNull()
-    no_list = F.col("list_id").isNotNull() & F.col("_lid").isNull()
-    too_long_text = F.col("_length") > MAX_LENGTHS["app_todo"]["description"]
-    rows = (todo_row_checks(todos, users, lists).withColumn("_length", F.length("description"))
-            .where(F.col("_rid").isNotNull() | no_creator | no_list | too_long_text | (F.size("_rules") > 0))
-            .select("id", "creator_id", "list_id", "_uid", "_lid", "_rid", "_rules", "_length")
-            .checkpoint(eager=True))
+    misplaced = misplaced_todos(todos, users, lists).checkpoint(eager=True)
     table_rule = F.concat_ws(".", "table_name", "column_name")
     nulls = _union_all([null_counts("app_user", users, REQUIRED_COLUMNS["app_user"]),
                         null_counts("app_list", lists, REQUIRED_COLUMNS["app_list"]),
@@ -202,25 +224,18 @@ def validation_report(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame
     repeated = _union_all([
         repeated_keys(users, "id").select(F.lit("app_user").alias("table_name"), "id"),
         repeated_keys(lists, "id").select(F.lit("app_list").alias("table_name"), "id"),
-        rows.where(F.col("_rid").isNotNull())
-        .select(F.lit("app_todo").alias("table_name"), "id").distinct()])
+        repeated_keys(todos, "id").select(F.lit("app_todo").alias("table_name"), "id")])
     orphaned = _union_all([
         orphans(lists, "creator_id", users).select(F.lit("list_creator").alias("relation"),
                                                    "child_id", "missing_id"),
-        rows.where(no_creator)
-        .select(F.lit("todo_creator").alias("relation"), F.col("id").alias("child_id"),
-                F.col("creator_id").alias("missing_id")).distinct(),
-        rows.where(no_list)
-        .select(F.lit("todo_list").alias("relation"), F.col("id").alias("child_id"),
-                F.col("list_id").alias("missing_id")).distinct()])
+        misplaced.where(F.col("relation").isNotNull())
+        .select("relation", F.col("id").alias("child_id"), "missing_id").distinct()])
     too_long = _union_all([
         long_values("app_user", users).distinct(),
         long_values("app_list", lists).distinct(),
-        rows.where(too_long_text)
-        .select(F.lit("app_todo").alias("table_name"), F.lit("description").alias("column_name"),
-                "id", F.col("_length").cast("int").alias("value_length")).distinct()])
-    timing = _explode_rules(_account_and_list_time_rules(users, lists, as_of)
-                            .unionByName(rows.select("id", "_rules")))
+        long_values("app_todo", todos).distinct()])
+    timing = _explode_rules(_account_and_list_time_rules(users, lists, as_of)).unionByName(
+        misplaced.where(F.col("rule").isNotNull()).select("rule", "id").distinct())
     return _union_all([
         nulls.where(F.col("null_count") > 0).select(
             F.lit("not_null").alias("check_name"), table_rule.alias("rule"),

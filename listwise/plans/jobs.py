@@ -241,7 +241,9 @@ def generate_and_load(spark: SparkSession, location: str, n_users: int, n_lists:
 
     Ids continue after the largest id already stored, so a rerun appends new
     rows instead of colliding. Nothing is appended unless all three generated
-    tables pass every check together with the stored rows.
+    tables pass every check together with the stored rows. Each table is
+    generated once, into a folder beside the stored one; the checks and the
+    append read it from there.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     db_location = spark.sql(f"DESCRIBE DATABASE {namespace}").where(
@@ -257,10 +259,14 @@ def generate_and_load(spark: SparkSession, location: str, n_users: int, n_lists:
         top = stored[name].agg(F.max("id")).first()[0]
         return (top or 0) + 1
 
-    users = gen.users(spark, n_users, as_of, seed, next_id("app_user")).checkpoint(eager=True)
-    lists = gen.lists(users, n_lists, seed, next_id("app_list")).checkpoint(eager=True)
-    # Drawn from hashes of their ids, the todos are the same each time they are computed.
-    todos = gen.todos(users, lists, n_todos, seed, next_id("app_todo"))
+    def staged(name: str, rows: DataFrame) -> DataFrame:
+        schema = schemas.SOURCE_SCHEMAS[name]
+        path = sinks.write_version(sinks.conform(rows, schema), f"{db_location}/{name}")
+        return spark.read.schema(schema).parquet(path)
+
+    users = staged("app_user", gen.users(spark, n_users, as_of, seed, next_id("app_user")))
+    lists = staged("app_list", gen.lists(users, n_lists, seed, next_id("app_list")))
+    todos = staged("app_todo", gen.todos(users, lists, n_todos, seed, next_id("app_todo")))
     combined = {"app_user": stored["app_user"].unionByName(users),
                 "app_list": stored["app_list"].unionByName(lists),
                 "app_todo": stored["app_todo"].unionByName(todos)}

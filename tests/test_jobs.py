@@ -149,3 +149,23 @@ def test_generate_and_load_appends_new_ids_on_rerun(spark, scratch):
     assert tuple(first) == (50, 100, 400) and tuple(second) == (100, 200, 800)
     ids = spark.table(f"{ns}.app_todo").agg(F.countDistinct("id")).first()[0]
     assert ids == 800
+
+
+def test_generate_and_load_generates_each_todo_once(spark, scratch, monkeypatch):
+    generated = spark.sparkContext.accumulator(0)
+    todos = jobs.gen.todos
+
+    def counted(*args):
+        frame = todos(*args)
+
+        def count(batches):
+            for batch in batches:
+                generated.add(batch.num_rows)
+                yield batch
+
+        return frame.mapInArrow(count, frame.schema)
+
+    monkeypatch.setattr(jobs.gen, "todos", counted)
+    loaded = jobs.generate_and_load(spark, scratch, 50, 100, 400, dt.date(2026, 12, 1), 3, _ns()).first()
+    assert loaded["todos"] == 400
+    assert generated.value == 400
